@@ -152,9 +152,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
         Copies must agree on keys and chunk.
     """
     part = list(keys) + [chunk]
-    data = df.repartition(*[F.col(c) for c in part])
+    data = df
     if dedupe_on:
-        data = data.dropDuplicates(part + [c for c in dedupe_on if c not in part])
+        # Shuffle once by (keys, chunk); the deduplication and the window below
+        # both reuse that partitioning.
+        data = df.repartition(*[F.col(c) for c in part]) \
+            .dropDuplicates(part + [c for c in dedupe_on if c not in part])
 
     end = 0 if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, end)
