@@ -116,3 +116,14 @@ PARSE_SENSOR_MESSAGES_SQL = f"""
 WITH {_SENSOR_FIELDS_CTE}
 SELECT cluster, topic, kafka_partition, kafka_offset, id, ts, vc FROM r
 """
+
+
+CLICK_STREAM_TOP_URLS_SQL = f"""
+WITH a AS ({INGEST_CLICK_LINES_SQL}),
+k AS (SELECT url, "timestamp" - (("timestamp" % 5000) + 5000) % 5000 - r * 5000 AS window_start
+      FROM a, range(2) t(r)),
+v AS (SELECT window_start, window_start + 10000 AS window_end, url, count(*)::BIGINT AS views FROM k GROUP BY ALL)
+SELECT window_start, window_end, url, views, rnk::INTEGER AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, url) AS rnk FROM v)
+WHERE rnk <= 2
+"""
