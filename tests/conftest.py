@@ -48,7 +48,7 @@ def duck_rows(data_dir: str, sql: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
+        return float(f"{v:.12g}") if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
