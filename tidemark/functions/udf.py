@@ -6,16 +6,17 @@
 * :func:`fold_by_key` and :func:`accumulate_by_key` run a caller's reduce or
   aggregate in two phases: every task folds its own rows per key
   (``mapInPandas``, state kept across Arrow batches), then the partial
-  results of a key are merged (``applyInPandas``).  A key's second phase sees
-  at most one partial per input partition, never its raw rows, so a hot key
-  does not end up in one task.
+  results are shuffled by key, sorted, and merged key by key in a second
+  streaming ``mapInPandas`` pass.  A key's second phase sees at most one
+  partial per input partition, never its raw rows, so a hot key does not
+  end up in one task, and no per-group Python call is paid for the many
+  small keys.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,12 +72,11 @@ def fold_by_key(df: DataFrame, key: str, start: Callable[[pd.DataFrame], list[tu
         if accs:
             yield pd.DataFrame([(k, *v) for k, v in accs.items()], columns=[key, *acc_cols])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = list(pdf[acc_cols].itertuples(index=False, name=None))
-        return pd.DataFrame([(pdf[key].iloc[0], *reduce(fold, rows))], columns=[key, *acc_cols])
+    def finish(k, acc):
+        return (k, *acc)
 
     schema = f"{key} string, {acc_schema}"
-    return df.mapInPandas(partial, schema).groupBy(key).applyInPandas(merge, schema)
+    return merge_sorted(df.mapInPandas(partial, schema), key, acc_cols, fold, finish, schema)
 
 
 class Accumulator:
@@ -113,10 +113,35 @@ def accumulate_by_key(df: DataFrame, key: str, value: str, agg: Accumulator,
         if accs:
             yield pd.DataFrame([(k, *v) for k, v in accs.items()], columns=[key, *acc_cols])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = list(pdf[acc_cols].itertuples(index=False, name=None))
-        total = reduce(agg.merge, rows, agg.zero())
-        return pd.DataFrame([finish(pdf[key].iloc[0], total)])
-
     mid = f"{key} string, {acc_schema}"
-    return df.mapInPandas(partial, mid).groupBy(key).applyInPandas(merge, out_schema)
+    return merge_sorted(df.mapInPandas(partial, mid), key, acc_cols, agg.merge,
+                        lambda k, acc: tuple(finish(k, acc).values()), out_schema)
+
+
+def merge_sorted(partials: DataFrame, key: str, acc_cols: list[str], merge: Callable,
+                 finish: Callable, out_schema: str) -> DataFrame:
+    """Merge partial accumulators per key: shuffle by key, sort, and fold runs of equal keys.
+
+    One ``mapInPandas`` pass per partition carries the open key across Arrow
+    batches, so the cost is one Python call per partial, not per group.
+    """
+    names = [f.strip().split()[0] for f in out_schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, acc = None, None
+        out: list[tuple] = []
+        for b in batches:
+            for k, row in zip(b[key].tolist(), b[acc_cols].itertuples(index=False, name=None)):
+                if cur is not None and k == cur:
+                    acc = merge(acc, row)
+                else:
+                    if cur is not None:
+                        out.append(finish(cur, acc))
+                    cur, acc = k, row
+            if out:
+                yield pd.DataFrame(out, columns=names)
+                out = []
+        if cur is not None:
+            yield pd.DataFrame([finish(cur, acc)], columns=names)
+
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(run, out_schema)

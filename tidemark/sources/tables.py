@@ -2,12 +2,13 @@
 
 Every reader passes an explicit schema: nothing is inferred from data, and the
 same schema serves ``spark.read`` and ``spark.readStream``.  Each table lives in
-``<data_dir>/<name>.parquet``.  Streaming readers watch the folder and pick the
-table's files with a glob filter, since a stream source needs a directory.
+``<data_dir>/<name>.parquet``, a single file or a folder of files.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -85,14 +86,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: new files in the folder become micro-batches."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Streaming read of one table: new files become micro-batches.
+
+    A table stored as a folder of Parquet files is watched directly; a table
+    stored as one file is picked out of its parent folder by name (a stream
+    source must watch a folder).
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
