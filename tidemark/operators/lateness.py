@@ -15,7 +15,7 @@ while its window is open.
 
 Watermarks are stream-wide running maxima in arrival order, computed by the
 chunked prefix plan: one shuffle by arrival second and a small per-second
-table of maxima, broadcast after a size check.
+table of maxima.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import arrival_chunk, window_start
 from tidemark.plans.prefix import max_of, running
-from tidemark.plans.small import broadcast_if_small
 
 CHUNK_MS = 1_000
 
@@ -63,7 +62,7 @@ def lateness_status(wm_before: Column, window_end: Column, allowed_ms: int) -> C
 
 
 def first_watermark_reaching(ends: DataFrame, end_col: str, marks: DataFrame, wm_col: str,
-                             size_ms: int, max_broadcast: int = 2_000_000) -> DataFrame:
+                             size_ms: int) -> DataFrame:
     """For each window end ``e`` in ``ends``, the smallest watermark ``>= e - 1``.
 
     Watermarks only grow in arrival order, so the first watermark to reach
@@ -72,7 +71,8 @@ def first_watermark_reaching(ends: DataFrame, end_col: str, marks: DataFrame, wm
     answer for the end ``size * k`` is the minimum over buckets ``>= k``, a
     suffix minimum over the union of bucket minima and the requested ends,
     ordered by bucket.  That table has at most one row per bucket of the time
-    span plus one per distinct end, and is checked before it is broadcast.
+    span plus one per distinct end; adaptive execution broadcasts it into
+    the join that follows when it is small at run time.
     Returns ``end_col, close_watermark``.
     """
     buckets = (marks.where(F.col(wm_col).isNotNull())
@@ -86,7 +86,7 @@ def first_watermark_reaching(ends: DataFrame, end_col: str, marks: DataFrame, wm
         .rowsBetween(Window.unboundedPreceding, 0)
     closes = both.select(end_col, F.min("__m").over(w).alias("close_watermark")) \
         .where(F.col(end_col).isNotNull())
-    return broadcast_if_small(closes, max_broadcast)
+    return closes
 
 
 def window_end_of(ts: str, size_ms: int) -> Column:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 def distinct_records(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
     """Keep one row per record key, after pruning to the columns a job needs.
 
-    Copies of a record agree on every column, so any survivor is the record.
-    Pruning first keeps the deduplication shuffle narrow; the shuffle is keyed
-    on the record id, which is spread evenly whatever the skew of users or URLs.
+    Copies of a record agree on every column, so a distinct over the pruned
+    columns (which include the record id) keeps exactly one row per record.
+    That is a hash aggregate on all kept columns with a partial step before
+    the shuffle, cheaper than keeping the first row per id, which Spark runs
+    as a sort-based aggregate for string columns.  The shuffle is spread by
+    the record id, whatever the skew of users or URLs.
     """
     if columns is not None:
         wanted = list(dict.fromkeys(list(keys) + list(columns)))
         df = df.select(*wanted)
-    return df.dropDuplicates(keys)
+    return df.distinct()

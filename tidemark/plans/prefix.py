@@ -14,8 +14,12 @@ accumulator here is associative (count, sum, min, max, first, last), so the
 result equals the single-pass running aggregate.
 
 The chunk-total table has at most one row per (key, chunk) and never more rows
-than the input.  For the keyless (global) form it has one row per chunk of the
-arrival span, which is checked before it is broadcast.
+than the input.  The rows are already partitioned by ``(key, chunk)`` for the
+window, so joining the totals back shuffles only the totals; adaptive
+execution turns that join into a broadcast when the totals turn out small at
+run time.  For the keyless (stream-wide) form the totals have one row per
+chunk of the arrival span, and their prefix is the only step that runs in a
+single task.
 """
 
 from __future__ import annotations
@@ -25,8 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.small import broadcast_if_small
-
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -138,8 +140,7 @@ def _combine(acc: Acc, prior: Column, within: Column, prior_n: Column,
 
 def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
             accs: list[Acc], inclusive: bool = True,
-            dedupe_on: list[str] | None = None,
-            max_broadcast_chunks: int = 2_000_000) -> DataFrame:
+            dedupe_on: list[str] | None = None) -> DataFrame:
     """Add running accumulators to every row of ``df``.
 
     keys: grouping columns (may be empty for one stream-wide prefix).
@@ -147,17 +148,17 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
     chunk: a column of ``df`` that is non-decreasing in ``order`` (an arrival
         time bucket).  Finer chunks spread hot keys over more tasks.
     inclusive: frame ends at the current row (True) or just before it (False).
-    dedupe_on: record-identity columns; copies are dropped after the shuffle
-        by ``(keys, chunk)``, so deduplication costs no shuffle of its own.
-        Copies must agree on keys and chunk.
+    dedupe_on: record-identity columns.  When given, ``df`` holds copies of
+        records (rows equal in these columns are equal in every column); they
+        are dropped after the shuffle by ``(keys, chunk)``, so deduplication
+        costs no shuffle of its own.
     """
     part = list(keys) + [chunk]
     data = df
     if dedupe_on:
         # Shuffle once by (keys, chunk); the deduplication and the window below
         # both reuse that partitioning.
-        data = df.repartition(*[F.col(c) for c in part]) \
-            .dropDuplicates(part + [c for c in dedupe_on if c not in part])
+        data = df.repartition(*[F.col(c) for c in part]).distinct()
 
     end = 0 if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, end)
@@ -179,8 +180,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
         F.sum("__tn").over(pw).alias("__pn"),
         *[_prior(a, F.col(f"__t_{a.name}"), pw).alias(f"__p_{a.name}") for a in accs],
     )
-    if not keys:
-        prior = broadcast_if_small(prior, max_broadcast_chunks)
     joined = detail.join(prior, on=part, how="left")
     out_cols = [c for c in df.columns]
     return joined.select(
