@@ -54,6 +54,12 @@ JOBS = [
 STREAM_JOBS = [
     (streams.window_top_urls_stream, click_windows.WINDOW_TOP_URLS_SQL),
     (streams.click_stream_top_urls, ingest.CLICK_STREAM_TOP_URLS_SQL),
+    (streams.running_count_stream, running.RUNNING_COUNT_SQL),
+    (streams.word_count_running_stream, words.WORD_COUNT_RUNNING_SQL),
+    (streams.sensor_latest_upsert_stream, sensors.SENSOR_LATEST_UPSERT_SQL),
+    (streams.latest_url_per_user_stream, sinks.LATEST_URL_PER_USER_SQL),
+    (streams.window_join_stream, marks_logins.WINDOW_JOIN_SQL),
+    (streams.history_join_stream, marks_logins.HISTORY_JOIN_SQL),
 ]
 
 
