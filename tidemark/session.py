@@ -26,6 +26,10 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Stream state (deduplication, joins, per-key processors) lives in RocksDB,
+    # off the JVM heap, so large state does not pressure executor memory.
+    conf.set("spark.sql.streaming.stateStore.providerClass",
+             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
