@@ -160,3 +160,11 @@ def test_wide_cells_one_per_url(spark, tmp_path):
     d = clicks(spark, tmp_path, [("x", "hello", 1), ("y", "world", 2), ("z", "hello", 3)])
     assert rows(sinks.click_wide_cells(spark, d)) == [("clicks", "info", "hello", "1"),
                                                       ("clicks", "info", "world", "1")]
+
+
+def test_text_file_word_count(spark, tmp_path):
+    from tidemark.sources.text import read_lines
+    path = tmp_path / "words.txt"
+    path.write_text("hello world hello\nhello flink\nhello java\n", encoding="utf-8")
+    got = dict(rows(words.count_words(read_lines(spark, str(path)))))
+    assert got == {"hello": 4, "world": 1, "flink": 1, "java": 1}

@@ -10,10 +10,6 @@ from tidemark.session import configure
 from tidemark.sources import tables
 
 
-def session(spark: SparkSession) -> SparkSession:
-    return configure(spark)
-
-
 def clicks(spark: SparkSession, data_dir: str, columns: list[str],
            not_null: list[str] = ()) -> DataFrame:
     """Distinct clicks (one row per seq) with only ``columns``, optionally

@@ -14,13 +14,22 @@ from tidemark.sources import tables
 LINES_PER_CHUNK = 1_000
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final count of every space-separated token (partial counts before the shuffle)."""
-    lines = tables.read_word_lines(configure(spark), data_dir)
-    return lines.select(F.explode(tokens("value")).alias("word")) \
+def count_words(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Final count of every space-separated token of a table of lines.
+
+    Works on ``word_lines`` or on any text file read with
+    :func:`tidemark.sources.text.read_lines`; counts are partial per task
+    before the shuffle, so a frequent word costs one row per task.
+    """
+    return lines.select(F.explode(tokens(value)).alias("word")) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final count of every space-separated token of the text file ``word_lines``."""
+    return count_words(tables.read_word_lines(configure(spark), data_dir))
+
+
 _TOKENS_SQL = """
 l AS (SELECT line_id, CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
                             ELSE string_split(rtrim(value, ' '), ' ') END AS a FROM word_lines),
