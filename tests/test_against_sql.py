@@ -60,6 +60,7 @@ STREAM_JOBS = [
     (streams.latest_url_per_user_stream, sinks.LATEST_URL_PER_USER_SQL),
     (streams.window_join_stream, marks_logins.WINDOW_JOIN_SQL),
     (streams.history_join_stream, marks_logins.HISTORY_JOIN_SQL),
+    (streams.login_fail_triples_stream, marks_logins.LOGIN_FAIL_TRIPLES_SQL),
 ]
 
 

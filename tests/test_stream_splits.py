@@ -66,3 +66,15 @@ def test_word_count_running_over_many_batches(spark, data_root, tmp_path):
     _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
     got = streams.word_count_running_stream(spark, str(tmp_path / "data"), files_per_trigger=1)
     assert _rows(got) == _rows(words.word_count_running(spark, odd))
+
+
+def test_login_failures_over_many_batches(spark, data_root, tmp_path):
+    from tidemark.jobs import marks_logins
+    from tidemark.sources.tables import read_logins
+    odd = os.path.join(data_root, "odd")
+    parts = _split(read_logins(spark, odd), "seq", 4, str(tmp_path), "stage")
+    table = tmp_path / "data" / "login_events.parquet"
+    table.mkdir(parents=True)
+    _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
+    got = streams.login_fail_triples_stream(spark, str(tmp_path / "data"), files_per_trigger=1)
+    assert _rows(got) == _rows(marks_logins.login_fail_triples(spark, odd))
