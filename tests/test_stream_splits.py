@@ -78,3 +78,14 @@ def test_login_failures_over_many_batches(spark, data_root, tmp_path):
     _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
     got = streams.login_fail_triples_stream(spark, str(tmp_path / "data"), files_per_trigger=1)
     assert _rows(got) == _rows(marks_logins.login_fail_triples(spark, odd))
+
+
+def test_rolling_max_over_many_batches(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
+    parts = _split(clicks, "__t", 3, str(tmp_path), "stage")
+    table = tmp_path / "data" / "click_events.parquet"
+    table.mkdir(parents=True)
+    _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
+    got = streams.rolling_max_stream(spark, str(tmp_path / "data"), files_per_trigger=1)
+    assert _rows(got) == _rows(running.rolling_max(spark, odd))

@@ -87,7 +87,8 @@ def _within(acc: Acc, w) -> Column:
     raise ValueError(k)
 
 
-def _total(acc: Acc, order_struct: Column) -> Column:
+def total_of(acc: Acc, order_struct: Column) -> Column:
+    """The accumulator over a whole group, as a grouped aggregate."""
     k, e = acc.kind, acc.expr
     if k == "count":
         return F.count(e)
@@ -119,8 +120,9 @@ def _prior(acc: Acc, total: Column, w) -> Column:
     raise ValueError(k)
 
 
-def _combine(acc: Acc, prior: Column, within: Column, prior_n: Column,
-             within_n: Column) -> Column:
+def combine(acc: Acc, prior: Column, within: Column, prior_n: Column,
+            within_n: Column) -> Column:
+    """Combine the accumulator over earlier rows (``prior``) with that over later ones."""
     k = acc.kind
     if k == "count":
         return F.coalesce(prior, F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -171,7 +173,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
     )
     totals = data.groupBy(*part).agg(
         F.count(F.lit(1)).alias("__tn"),
-        *[_total(a, order_struct).alias(f"__t_{a.name}") for a in accs],
+        *[total_of(a, order_struct).alias(f"__t_{a.name}") for a in accs],
     )
     pw = (Window.partitionBy(*keys).orderBy(chunk) if keys else Window.orderBy(chunk)) \
         .rowsBetween(UNBOUNDED, -1)
@@ -184,6 +186,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
     out_cols = [c for c in df.columns]
     return joined.select(
         *out_cols,
-        *[_combine(a, F.col(f"__p_{a.name}"), F.col(f"__w_{a.name}"), F.col("__pn"),
+        *[combine(a, F.col(f"__p_{a.name}"), F.col(f"__w_{a.name}"), F.col("__pn"),
                    F.col("__wn")).alias(a.name) for a in accs],
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.prefix import count_of, running
+from tidemark.plans.prefix import Acc, combine, running, total_of
 from tidemark.streaming.runner import drain, has_data, overwrite_partitions, start
 
 
@@ -35,40 +35,50 @@ def _tag(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def running_count_stream(stream: DataFrame, keys: list[str], order: list[str], chunk: Column,
-                         out_col: str, folder: str, dedupe_on: list[str] | None = None,
-                         available_now: bool = True):
-    """Start a stream adding, to every row, the count of its key's rows so far.
+def running_stream(stream: DataFrame, keys: list[str], order: list[str], chunk: Column,
+                   accs: list[Acc], folder: str, dedupe_on: list[str] | None = None,
+                   available_now: bool = True):
+    """Start a stream adding running accumulators per key to every row, across batches.
 
-    Within a batch the count comes from the chunked running plan over the
-    batch (hot keys stay spread over tasks); the carried table adds each
-    key's count from earlier batches.  Rows must arrive in ``order`` across
-    batches (later batches hold later rows).  Output rows go to
-    ``folder/rows``; the carried counts to ``folder/counts``.
+    Within a batch the running values come from the chunked running plan over
+    the batch (hot keys stay spread over tasks); the carried table holds each
+    key's accumulators over all earlier batches and is combined in front of
+    them.  Rows must arrive in ``order`` across batches (later batches hold
+    later rows).  Output rows go to ``folder/rows``; the carried
+    accumulators to ``folder/totals``.
     """
     spark = stream.sparkSession
-    rows_path, counts_path = f"{folder}/rows", f"{folder}/counts"
+    rows_path, totals_path = f"{folder}/rows", f"{folder}/totals"
+    order_struct = F.struct(*[F.col(c) for c in order])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         data = batch.withColumn("__chunk", chunk)
-        within = running(data, keys, order, "__chunk", [count_of(out_col, F.lit(1))], dedupe_on=dedupe_on)
-        within = within.drop("__chunk").persist()
+        if dedupe_on:
+            data = data.dropDuplicates(dedupe_on)
+        data = data.persist()
         try:
-            before = previous_version(spark, counts_path, batch_id)
-            if before is not None:
-                before = before.withColumnRenamed("n", "__before")
-                out = within.join(before, keys, "left").withColumn(
-                    out_col, F.col(out_col) + F.coalesce(F.col("__before"), F.lit(0))).drop("__before")
+            within = running(data, keys, order, "__chunk", accs).drop("__chunk")
+            here = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
+                                           *[total_of(a, order_struct).alias(a.name) for a in accs])
+            before = previous_version(spark, totals_path, batch_id)
+            if before is None:
+                out, totals = within, here
             else:
-                out = within
+                b = before.select(*keys, F.col("__n").alias("__bn"),
+                                  *[F.col(a.name).alias(f"__b_{a.name}") for a in accs])
+                out = within.join(b, keys, "left").select(
+                    *[c for c in within.columns if c not in {a.name for a in accs}],
+                    *[combine(a, F.col(f"__b_{a.name}"), F.col(a.name), F.col("__bn"), F.lit(1)).alias(a.name)
+                      for a in accs])
+                joined = here.join(b, keys, "full")
+                totals = joined.select(
+                    *keys, (F.coalesce("__n", F.lit(0)) + F.coalesce("__bn", F.lit(0))).alias("__n"),
+                    *[combine(a, F.col(f"__b_{a.name}"), F.col(a.name), F.col("__bn"),
+                              F.coalesce("__n", F.lit(0))).alias(a.name) for a in accs])
             overwrite_partitions(_tag(out, batch_id), rows_path, ["batch_id"])
-            totals = within.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-            if before is not None:
-                totals = totals.join(before, keys, "full").select(
-                    *keys, (F.coalesce("n", F.lit(0)) + F.coalesce("__before", F.lit(0))).alias("n"))
-            overwrite_partitions(_tag(totals, batch_id), counts_path, ["batch_id"])
+            overwrite_partitions(_tag(totals, batch_id), totals_path, ["batch_id"])
         finally:
-            within.unpersist()
+            data.unpersist()
 
     return start(stream.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
@@ -84,7 +94,6 @@ def upsert_newest_stream(stream: DataFrame, key: str, rank: Column, values: list
     """
     spark = stream.sparkSession
     table = f"{folder}/table"
-    cols = [key, *values] + ([count_col] if count_col else [])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         best = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("__rank"))
