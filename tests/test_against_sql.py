@@ -12,8 +12,8 @@ import os
 import pytest
 from conftest import assert_same_rows
 
-from tidemark.jobs import (click_windows, ingest, lateness, marks_logins, running, sensors, sinks, sql_jobs,
-                           streams, transforms, udfs, window_process, words)
+from tidemark.jobs import (click_windows, funnels, ingest, lateness, marks_logins, running, sensors, sinks,
+                           sql_jobs, streams, transforms, udfs, window_process, words)
 
 JOBS = [
     (click_windows, n) for n in [
@@ -46,6 +46,8 @@ JOBS = [
     (sinks, n) for n in [
         "clicks_to_rolling_files", "rolling_max_text_file", "clicks_to_sql_table", "clicks_to_topic",
         "latest_url_per_user", "click_search_documents", "click_wide_cells", "dedupe_replayed_clicks"]
+] + [
+    (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]

@@ -85,22 +85,19 @@ def hourly_pv_uv(df: DataFrame, url: str, user: str, ts: str) -> DataFrame:
         F.sum("n").alias("pv"), F.count(user).alias("uv"))
 
 
-def session_stats(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
-                  url: str | None = None, chunk_ms: int = 60_000,
-                  dedupe_on: list[str] | None = None) -> DataFrame:
-    """Gap-based sessions per key: bounds, row count and optional entry/exit URL.
+def assign_sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
+                    keep: list[str] | None = None, chunk_ms: int = 60_000,
+                    dedupe_on: list[str] | None = None) -> DataFrame:
+    """Tag each row with ``session_start``, the first time of its gap-based session.
 
     Rows are ordered by ``(ts, tiebreak)`` per key; a session starts where
     ``ts`` exceeds the previous time by more than ``gap_ms`` (rows exactly one
-    gap apart share a session).  ``session_end`` is the last time plus the gap.
-
-    The previous time of each row and the start of its session are running
-    values in time order, computed by the chunked prefix plan, so a key with
-    a third of all rows is still spread over many tasks.  Rows are then
-    aggregated per ``(key, session_start)``.
+    gap apart share a session).  The previous time of each row and the start
+    of its session are running values in time order, computed by the chunked
+    prefix plan, so a key with a third of all rows is still spread over many
+    tasks.
     """
-    cols = [key, ts, tiebreak] + ([url] if url else [])
-    cols += [c for c in (dedupe_on or []) if c not in cols]
+    cols = list(dict.fromkeys([key, ts, tiebreak] + list(keep or []) + list(dedupe_on or [])))
     data = df.select(*cols).withColumn("__chunk", window_start(ts, chunk_ms))
     order = [ts, tiebreak]
     prev = running(data, [key], order, "__chunk", [last_of("__prev", F.col(ts))],
@@ -108,7 +105,19 @@ def session_stats(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
     marked = prev.withColumn(
         "__mark", F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > gap_ms),
                          F.col(ts))).drop("__prev")
-    sess = running(marked, [key], order, "__chunk", [max_of("session_start", F.col("__mark"))])
+    return running(marked, [key], order, "__chunk", [max_of("session_start", F.col("__mark"))]) \
+        .drop("__mark", "__chunk")
+
+
+def session_stats(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
+                  url: str | None = None, chunk_ms: int = 60_000,
+                  dedupe_on: list[str] | None = None) -> DataFrame:
+    """Gap-based sessions per key: bounds, row count and optional entry/exit URL.
+
+    ``session_end`` is the last time plus the gap.  Rows are tagged by
+    :func:`assign_sessions` and aggregated per ``(key, session_start)``.
+    """
+    sess = assign_sessions(df, key, ts, tiebreak, gap_ms, [url] if url else [], chunk_ms, dedupe_on)
     by = F.struct(F.col(ts), F.col(tiebreak))
     aggs = [(F.max(ts) + F.lit(gap_ms)).alias("session_end"), F.count(F.lit(1)).alias("clicks")]
     if url:
