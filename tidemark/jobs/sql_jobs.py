@@ -47,7 +47,7 @@ def script_statements(script_path: str, job: str, settings: dict) -> list[str]:
 
 
 def sql_over_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                    view: str = "clicks") -> DataFrame:
+                    view: str = "click_stream") -> DataFrame:
     """``select url, user`` over the click stream registered as a named view; the result is a stream.
 
     The stream's rows are written to a Parquet table as they arrive; the table
@@ -134,7 +134,7 @@ def sensor_topic_to_table(spark: SparkSession, data_dir: str, state_dir: str | N
             batch.unpersist()
 
     drain(start(parsed.writeStream.foreachBatch(each), f"{folder}/checkpoint"))
-    table = sink["table"]
+    table = f"{sink.get('database', 'default')}.{sink['table']}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} (id STRING, ts BIGINT, vc INT, kafka_partition INT, "
               f"kafka_offset BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) "

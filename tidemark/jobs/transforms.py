@@ -16,7 +16,7 @@ from tidemark.jobs.ingest import INGEST_CLICK_LINES_SQL, accepted_click_lines
 from tidemark.operators import basic
 from tidemark.plans.dedupe import distinct_records
 from tidemark.session import configure, job_folder
-from tidemark.sinks.files import read_route, write_routed
+from tidemark.sinks.files import write_routed
 from tidemark.sources import tables
 
 _CLICK_COLS = ["seq", "user", "url", "timestamp"]
@@ -164,7 +164,7 @@ UNION ALL SELECT 'lines', seq, "user", url, "timestamp" FROM ({INGEST_CLICK_LINE
 
 
 def table_insert(spark: SparkSession, data_dir: str, source_table: str = "clicks_source",
-                 target_table: str = "click_urls") -> DataFrame:
+                 target_table: str = "default.click_urls") -> DataFrame:
     """Select user and url from a named click table and insert them into another named table.
 
     The clicks are registered under ``source_table``; ``target_table`` is a
@@ -173,7 +173,7 @@ def table_insert(spark: SparkSession, data_dir: str, source_table: str = "clicks
     """
     spark = configure(spark)
     clicks(spark, data_dir, ["user", "url"]).createOrReplaceTempView(source_table)
-    location = job_folder(spark, target_table)
+    location = job_folder(spark, target_table.split(".")[-1])
     spark.sql(f"DROP TABLE IF EXISTS {target_table}")
     spark.sql(f"CREATE TABLE {target_table} (`user` STRING, url STRING) USING parquet "
               f"LOCATION '{location}'")
