@@ -89,3 +89,19 @@ def test_rolling_max_over_many_batches(spark, data_root, tmp_path):
     _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
     got = streams.rolling_max_stream(spark, str(tmp_path / "data"), files_per_trigger=1)
     assert _rows(got) == _rows(running.rolling_max(spark, odd))
+
+
+def test_top_urls_rankings_refresh_across_batches_and_a_restart(spark, data_root, tmp_path):
+    from tidemark.jobs import click_windows
+    odd = os.path.join(data_root, "odd")
+    clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
+    parts = _split(clicks, "__t", 4, str(tmp_path), "stage")
+    table = tmp_path / "data" / "click_events.parquet"
+    table.mkdir(parents=True)
+    files = [(src, str(table / os.path.basename(dst))) for src, dst in parts]
+    state = str(tmp_path / "state")
+    _publish(files[:1])
+    streams.window_top_urls_stream(spark, str(tmp_path / "data"), state_dir=state)
+    _publish(files[1:])
+    got = streams.window_top_urls_stream(spark, str(tmp_path / "data"), state_dir=state)
+    assert _rows(got) == _rows(click_windows.window_top_urls(spark, odd))
