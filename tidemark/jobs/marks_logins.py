@@ -63,7 +63,7 @@ SELECT a.key, left_seq, right_seq, left_ts, right_ts FROM a JOIN b ON a.key = b.
 """
 
 
-def login_fail_triples(spark: SparkSession, data_dir: str, chunk_ms: int = 60_000) -> DataFrame:
+def login_fail_triples(spark: SparkSession, data_dir: str, chunk_ms: int = 1_000) -> DataFrame:
     """Three adjacent failed logins of one user (in (timestamp, seq) order); matches overlap.
 
     Only ``event_type`` exactly ``'fail'`` is a failure; anything else,

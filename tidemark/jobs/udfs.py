@@ -173,10 +173,11 @@ GROUP BY "user"
 """
 
 
-def distinct_urls(key: tuple, urls: list) -> tuple:
-    """Window function: from a window's key and its clicks' URLs, the click count and
-    the distinct URLs sorted by code point."""
-    return len(urls), sorted(set(urls))
+def distinct_urls(key: tuple, rows: list) -> tuple:
+    """Window function: from a window's key and its clicks, given as ``(url, n)``
+    pairs (each distinct URL with its number of clicks), the click count and the
+    distinct URLs sorted by code point."""
+    return sum(n for _, n in rows), sorted(u for u, _ in rows)
 
 
 WINDOW_RESULT = StructType([StructField("clicks", LongType()), StructField("urls", ArrayType(StringType()))])
@@ -186,7 +187,8 @@ def apply_to_windows(fn):
     """A vectorised UDF that calls ``fn(key, rows)`` once per gathered window."""
     @pandas_udf(WINDOW_RESULT)
     def run(users: pd.Series, starts: pd.Series, ends: pd.Series, rows: pd.Series) -> pd.DataFrame:
-        out = [fn((u, s, e), list(r)) for u, s, e, r in zip(users, starts, ends, rows)]
+        out = [fn((u, s, e), [(r["url"], int(r["n"])) for r in rs])
+               for u, s, e, rs in zip(users, starts, ends, rows)]
         return pd.DataFrame(out, columns=["clicks", "urls"])
     return run
 
@@ -194,14 +196,17 @@ def apply_to_windows(fn):
 def udf_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """Per user and 10 s window, a caller's function over the window's rows: distinct URLs.
 
-    Rows are gathered per (user, window) on the JVM side (``collect_list``
-    after a partial aggregate), then the function runs over Arrow batches of
-    whole windows.  A group is one user's clicks in one 10 s window, so its
-    size is bounded by the click rate, not by the data size.
+    A window's clicks are first reduced on the JVM side to its distinct URLs
+    with their click counts (a partial aggregate before the shuffle), then
+    gathered per (user, window) and handed to the function in Arrow batches
+    of whole windows.  A hot user's window therefore carries one entry per
+    distinct URL, not one per click.
     """
     c = clicks(spark, data_dir, ["user", "url", "timestamp"], ["user", "url", "timestamp"])
     w = assign_tumbling(c, "timestamp", size_ms)
-    g = w.groupBy("user", "window_start", "window_end").agg(F.collect_list("url").alias("__rows"))
+    per_url = w.groupBy("user", "window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("n"))
+    g = per_url.groupBy("user", "window_start", "window_end").agg(
+        F.collect_list(F.struct("url", "n")).alias("__rows"))
     r = apply_to_windows(distinct_urls)("user", "window_start", "window_end", "__rows")
     return g.select("user", "window_start", "window_end", r.alias("__r")) \
         .select("user", "window_start", "window_end", "__r.clicks", "__r.urls")

@@ -56,8 +56,13 @@ def window_distinct_count(df: DataFrame, key: str, ts: str, size_ms: int,
 
 
 def window_approx_distinct(df: DataFrame, key: str, ts: str, size_ms: int,
-                           out: str = "uv_estimate", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimate per tumbling window (mergeable sketches)."""
+                           out: str = "uv_estimate", rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ distinct estimate per tumbling window (mergeable sketches).
+
+    ``rsd`` 0.02 keeps 95% of estimates within about 4% of the true count with
+    4,096 registers (about 3 KB) per window sketch, the size each task sends
+    to the shuffle per window it saw.
+    """
     w = assign_tumbling(df.select(key, ts), ts, size_ms)
     return (w.groupBy("window_start", "window_end")
              .agg(F.greatest(F.approx_count_distinct(key, rsd), F.lit(1)).cast("bigint").alias(out)))
@@ -86,7 +91,7 @@ def hourly_pv_uv(df: DataFrame, url: str, user: str, ts: str) -> DataFrame:
 
 
 def assign_sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
-                    keep: list[str] | None = None, chunk_ms: int = 60_000,
+                    keep: list[str] | None = None, chunk_ms: int = 1_000,
                     dedupe_on: list[str] | None = None) -> DataFrame:
     """Tag each row with ``session_start``, the first time of its gap-based session.
 
@@ -110,7 +115,7 @@ def assign_sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int
 
 
 def session_stats(df: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int,
-                  url: str | None = None, chunk_ms: int = 60_000,
+                  url: str | None = None, chunk_ms: int = 1_000,
                   dedupe_on: list[str] | None = None) -> DataFrame:
     """Gap-based sessions per key: bounds, row count and optional entry/exit URL.
 
