@@ -18,8 +18,8 @@ def rows(df, *cols):
 
 
 def test_word_counts(spark, tmp_path):
-    d = lines(spark, tmp_path, ["hello world hello", "hello flink", "hello java"])
-    assert dict(rows(words.word_count(spark, d))) == {"hello": 4, "world": 1, "flink": 1, "java": 1}
+    d = lines(spark, tmp_path, ["hello world hello", "hello stream", "hello java"])
+    assert dict(rows(words.word_count(spark, d))) == {"hello": 4, "world": 1, "stream": 1, "java": 1}
     running_counts = [r.running_count for r in words.word_count_running(spark, d).orderBy("line_id", "pos").collect()]
     assert running_counts == [1, 1, 2, 3, 1, 4, 1]
 
@@ -165,6 +165,6 @@ def test_wide_cells_one_per_url(spark, tmp_path):
 def test_text_file_word_count(spark, tmp_path):
     from tidemark.sources.text import read_lines
     path = tmp_path / "words.txt"
-    path.write_text("hello world hello\nhello flink\nhello java\n", encoding="utf-8")
+    path.write_text("hello world hello\nhello stream\nhello java\n", encoding="utf-8")
     got = dict(rows(words.count_words(read_lines(spark, str(path)))))
-    assert got == {"hello": 4, "world": 1, "flink": 1, "java": 1}
+    assert got == {"hello": 4, "world": 1, "stream": 1, "java": 1}
