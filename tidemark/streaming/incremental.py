@@ -1,10 +1,11 @@
 """Streams that carry a small keyed table from one micro-batch to the next.
 
-Each micro-batch reads the keyed table left by the previous batch, combines
-it with its own rows, writes its output and writes the next version of the
-table, all under paths keyed by batch id.  A batch replayed after a failure
-reads the same previous version and rewrites the same outputs, so results do
-not depend on failures or on how the input is split into batches.
+Each micro-batch with rows reads the keyed table left by the latest earlier
+batch, combines it with its own rows, writes its output and writes the next
+version of the table, all under paths keyed by batch id (empty batches write
+nothing).  A batch replayed after a failure reads the same previous version
+and rewrites the same outputs, so results do not depend on failures or on
+how the input is split into batches.
 
 The carried table has one row per key (users, words, sensors), not per
 event, and is written once per batch.  Versions are kept; a retention job
@@ -52,6 +53,8 @@ def running_stream(stream: DataFrame, keys: list[str], order: list[str], chunk:
     order_struct = F.struct(*[F.col(c) for c in order])
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         data = batch.withColumn("__chunk", chunk)
         if dedupe_on:
             data = data.dropDuplicates(dedupe_on)
@@ -96,6 +99,8 @@ def upsert_newest_stream(stream: DataFrame, key: str, rank: Column, values: list
     table = f"{folder}/table"
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         best = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("__rank"))
         aggs = [best.alias("__b"), F.max("__rank").alias("__rank")]
         if count_col:

@@ -79,6 +79,8 @@ def consecutive_stream(stream: DataFrame, key: str, seq: str, ts: str, hit: Colu
                          F.coalesce(hit, F.lit(False)).alias("hit"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         seen = previous_version(spark, f"{folder}/max_ts", batch_id)
         batch_max = batch.agg(F.max("ts").alias("m"))
         if seen is not None:

@@ -64,7 +64,7 @@ def maintain_top_urls(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
                .where(F.col("url").isNotNull() & F.col("timestamp").isNotNull())
                .select("url", "timestamp"))
     writer = deduped.writeStream.foreachBatch(
-        lambda b, i: _rank_batch(spark, b, i, out, n, size_ms, slide_ms))
+        lambda b, i: None if b.isEmpty() else _rank_batch(spark, b, i, out, n, size_ms, slide_ms))
     return start(writer, checkpoint, available_now)
 
 
@@ -82,6 +82,8 @@ def maintain_top_urls_from_lines(lines: DataFrame, out: str, checkpoint: str, n:
               .select("seq", "line", parse_click_line("line").alias("click")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         try:
             rejects = batch.where(F.col("click").isNull()).select(
