@@ -63,6 +63,7 @@ STREAM_JOBS = [
     (streams.window_join_stream, marks_logins.WINDOW_JOIN_SQL),
     (streams.history_join_stream, marks_logins.HISTORY_JOIN_SQL),
     (streams.login_fail_triples_stream, marks_logins.LOGIN_FAIL_TRIPLES_SQL),
+    (streams.url_window_lateness_stream, lateness.URL_WINDOW_LATENESS_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.jobs import running, streams, words
+from tidemark.jobs import lateness, running, streams, words
 from tidemark.sources.tables import read_clicks, read_word_lines
 
 
@@ -105,3 +105,18 @@ def test_top_urls_rankings_refresh_across_batches_and_a_restart(spark, data_root
     _publish(files[1:])
     got = streams.window_top_urls_stream(spark, str(tmp_path / "data"), state_dir=state)
     assert _rows(got) == _rows(click_windows.window_top_urls(spark, odd))
+
+
+def test_lateness_classifier_over_many_batches(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
+    parts = _split(clicks, "__t", 4, str(tmp_path), "stage")
+    table = tmp_path / "data" / "click_events.parquet"
+    table.mkdir(parents=True)
+    _publish([(src, str(table / os.path.basename(dst))) for src, dst in parts])
+    state = str(tmp_path / "state")
+    got = streams.url_window_lateness_stream(spark, str(tmp_path / "data"), state_dir=state, files_per_trigger=1)
+    assert _rows(got.fillna(-1, ["emit_seq"])) == _rows(lateness.url_window_lateness(spark, odd).fillna(-1, ["emit_seq"]))
+    late = spark.read.parquet(os.path.join(state, "late")).select("seq")
+    expected = lateness.late_side_output(spark, odd).where("url IS NOT NULL").select("seq")
+    assert _rows(late) == _rows(expected)
