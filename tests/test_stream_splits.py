@@ -120,3 +120,21 @@ def test_lateness_classifier_over_many_batches(spark, data_root, tmp_path):
     late = spark.read.parquet(os.path.join(state, "late")).select("seq")
     expected = lateness.late_side_output(spark, odd).where("url IS NOT NULL").select("seq")
     assert _rows(late) == _rows(expected)
+
+
+def test_sliced_source_stream_resumes_after_new_files(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
+    parts = _split(clicks, "__t", 3, str(tmp_path), "stage")
+    table = tmp_path / "data" / "click_events.parquet"
+    table.mkdir(parents=True)
+    files = [(src, str(table / os.path.basename(dst))) for src, dst in parts]
+    state = str(tmp_path / "state")
+    _publish(files[:1])
+    first = streams.sliced_source_stream(spark, str(tmp_path / "data"), state_dir=state, n=4).count()
+    _publish(files[1:])
+    got = streams.sliced_source_stream(spark, str(tmp_path / "data"), state_dir=state, n=4)
+    src = read_clicks(spark, odd)
+    assert 0 < first < src.count()
+    assert got.drop("slice").exceptAll(src).count() == 0 and src.exceptAll(got.drop("slice")).count() == 0
+    assert got.where(F.col("slice") != F.pmod("seq", F.lit(4))).count() == 0
