@@ -8,13 +8,13 @@ copies re-read after a restart count once.  Values ``id,ts,vc`` are parsed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import arrival_chunk
 from tidemark.jobs.ingest import _SENSOR_FIELDS_CTE, SENSOR_ID, sensor_readings
 from tidemark.operators.windows import assign_tumbling
-from tidemark.plans.prefix import first_of, running, sum_of
+from tidemark.plans.prefix import count_of, first_of, running, sum_of
 
 RECORD_ORDER = ["kafka_ts"] + SENSOR_ID
 CHUNK_MS = 1_000
@@ -74,3 +74,41 @@ SELECT id, arg_max(ts, (ts, kafka_ts, cluster, topic, kafka_partition, kafka_off
        arg_max(vc, (ts, kafka_ts, cluster, topic, kafka_partition, kafka_offset)) AS vc, count(*)::BIGINT AS readings
 FROM r GROUP BY id
 """
+
+
+def sensor_level_alerts(spark: SparkSession, data_dir: str, history: int = 20, k: float = 3.0,
+                        block: int = 10_000) -> DataFrame:
+    """Readings whose level leaves the band of the sensor's previous readings.
+
+    Per sensor in reading-time order ``(ts, record coordinates)``, the band of
+    reading n is the mean of readings ``n - history .. n - 1`` plus or minus
+    ``k`` population standard deviations; a reading with a full history
+    outside the band is an alert.  Readings are numbered per sensor with the
+    chunked running count, and the frame runs over blocks of ``block``
+    numbers, each given the last ``history`` readings of the block before as
+    context, so a sensor sending a large share of all readings is still spread
+    over many tasks.
+    """
+    r = sensor_readings(spark, data_dir).withColumn("__chunk", F.floor(F.col("ts") / 1000).cast("bigint"))
+    order = ["ts"] + SENSOR_ID
+    numbered = running(r, ["id"], order, "__chunk", [count_of("__n", F.lit(1))]).drop("__chunk")
+    blk = F.floor((F.col("__n") - 1) / block).cast("bigint")
+    own = numbered.withColumn("__blk", blk).withColumn("__own", F.lit(True))
+    context = numbered.where((F.col("__n") - 1) % block >= block - history) \
+        .withColumn("__blk", blk + 1).withColumn("__own", F.lit(False))
+    w = Window.partitionBy("id", "__blk").orderBy("__n").rangeBetween(-history, -1)
+    scored = own.unionByName(context).select(
+        "*", F.count(F.lit(1)).over(w).alias("__h"), F.avg("vc").over(w).alias("mean_before"),
+        F.stddev_pop("vc").over(w).alias("std_before"))
+    out = scored.where(F.col("__own") & (F.col("__h") == history)
+                       & (F.abs(F.col("vc") - F.col("mean_before")) > F.lit(k) * F.col("std_before")))
+    return out.select(*SENSOR_ID, "id", "ts", "vc", "mean_before", "std_before")
+
+
+SENSOR_LEVEL_ALERTS_SQL = "WITH " + _SENSOR_FIELDS_CTE + """,
+s AS (SELECT *, count(*) OVER w AS h, avg(vc) OVER w AS mean_before, stddev_pop(vc) OVER w AS std_before FROM r
+      WINDOW w AS (PARTITION BY id ORDER BY ts, cluster, topic, kafka_partition, kafka_offset
+                   ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT cluster, topic, kafka_partition, kafka_offset, id, ts, vc, mean_before, std_before FROM s
+WHERE h = 20 AND abs(vc - mean_before) > 3 * std_before
+"""
