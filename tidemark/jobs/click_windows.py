@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import clicks
+from tidemark.jobs.common import click_rows, clicks
 from tidemark.operators import ranking, windows
 
 SIZE_10S = 10_000
@@ -202,15 +202,15 @@ FROM c WHERE url IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
 
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions split by gaps of more than 10 s."""
-    df = clicks(spark, data_dir, ["user", "timestamp"], ["user", "timestamp"])
-    return windows.session_stats(df, "user", "timestamp", "seq", SIZE_10S) \
+    df = click_rows(spark, data_dir, ["user", "timestamp"], ["user", "timestamp"])
+    return windows.session_stats(df, "user", "timestamp", "seq", SIZE_10S, dedupe_on=["seq"]) \
         .select("user", "session_start", "session_end", "clicks")
 
 
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions (10 s gap) with bounds, clicks and entry and exit URLs."""
-    df = clicks(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
-    return windows.session_stats(df, "user", "timestamp", "seq", SIZE_10S, url="url") \
+    df = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
+    return windows.session_stats(df, "user", "timestamp", "seq", SIZE_10S, url="url", dedupe_on=["seq"]) \
         .select("user", "session_start", "session_end", "clicks", "entry_url", "exit_url")
 
 

@@ -21,6 +21,16 @@ def clicks(spark: SparkSession, data_dir: str, columns: list[str],
     return distinct_records(df, ["seq"], columns)
 
 
+def click_rows(spark: SparkSession, data_dir: str, columns: list[str],
+               not_null: list[str] = ()) -> DataFrame:
+    """Clicks with ``seq`` and ``columns``, copies still in: for plans that drop
+    copies inside their own shuffle (the running plan's ``dedupe_on``)."""
+    df = tables.read_clicks(configure(spark), data_dir)
+    for c in not_null:
+        df = df.where(F.col(c).isNotNull())
+    return df.select(*dict.fromkeys(["seq"] + list(columns)))
+
+
 def raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_clicks(configure(spark), data_dir)
 

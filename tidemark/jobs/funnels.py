@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.click_windows import _SESSIONS_SQL
-from tidemark.jobs.common import clicks
+from tidemark.jobs.common import click_rows
 from tidemark.jobs.lateness import _STATUS_CTE, _late_rows
 from tidemark.operators.lateness import lateness_status
 from tidemark.operators.windows import assign_sessions
@@ -29,8 +29,8 @@ def session_checkout_funnel(spark: SparkSession, data_dir: str, basket: str = "/
     entry URL is the first click's (null kept).  A session converts when a
     checkout click comes after its first basket click.
     """
-    c = clicks(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
-    tagged = assign_sessions(c, "user", "timestamp", "seq", gap_ms, keep=["url"])
+    c = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
+    tagged = assign_sessions(c, "user", "timestamp", "seq", gap_ms, keep=["url"], dedupe_on=["seq"])
     by = F.struct("timestamp", "seq")
     per_session = tagged.groupBy("user", "session_start").agg(
         F.min_by(F.struct(F.col("url").alias("u")), by)["u"].alias("entry_url"),

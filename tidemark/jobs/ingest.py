@@ -73,15 +73,21 @@ FROM t WHERE regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NO
 """
 
 
-def parsed_sensor_messages(df: DataFrame) -> DataFrame:
-    """Distinct topic records with a ``reading`` struct (null when the value does not parse)."""
-    recs = distinct_records(df, SENSOR_ID, ["kafka_ts", "value"])
+def parsed_sensor_messages(df: DataFrame, distinct: bool = True) -> DataFrame:
+    """Topic records with a ``reading`` struct (null when the value does not parse).
+
+    With ``distinct`` copies of a record are dropped here; without it they are
+    left for a later shuffle to drop (the running plan's ``dedupe_on``).
+    """
+    recs = df.select(*SENSOR_ID, "kafka_ts", "value")
+    if distinct:
+        recs = distinct_records(recs, SENSOR_ID)
     return recs.withColumn("reading", parse_sensor_value("value"))
 
 
-def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_readings(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """Accepted readings: the four record coordinates, kafka_ts, id, ts, vc."""
-    p = parsed_sensor_messages(tables.read_sensor_messages(configure(spark), data_dir))
+    p = parsed_sensor_messages(tables.read_sensor_messages(configure(spark), data_dir), distinct)
     return p.where(F.col("reading").isNotNull()).select(
         *SENSOR_ID, "kafka_ts", "reading.id", "reading.ts", "reading.vc")
 

@@ -22,9 +22,11 @@ CHUNK_MS = 1_000
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of water level per sensor, one row per reading; ts stays the first reading's."""
-    r = sensor_readings(spark, data_dir).withColumn("__chunk", arrival_chunk("kafka_ts", CHUNK_MS))
+    r = sensor_readings(spark, data_dir, distinct=False) \
+        .withColumn("__chunk", arrival_chunk("kafka_ts", CHUNK_MS))
     out = running(r, ["id"], RECORD_ORDER, "__chunk",
-                  [sum_of("vc_sum", F.col("vc").cast("bigint")), first_of("first_ts", F.col("ts"))])
+                  [sum_of("vc_sum", F.col("vc").cast("bigint")), first_of("first_ts", F.col("ts"))],
+                  dedupe_on=SENSOR_ID)
     return out.select(*SENSOR_ID, "id", F.col("first_ts").alias("ts"), "vc_sum")
 
 
@@ -89,9 +91,11 @@ def sensor_level_alerts(spark: SparkSession, data_dir: str, history: int = 20, k
     context, so a sensor sending a large share of all readings is still spread
     over many tasks.
     """
-    r = sensor_readings(spark, data_dir).withColumn("__chunk", F.floor(F.col("ts") / 1000).cast("bigint"))
+    r = sensor_readings(spark, data_dir, distinct=False) \
+        .withColumn("__chunk", F.floor(F.col("ts") / 1000).cast("bigint"))
     order = ["ts"] + SENSOR_ID
-    numbered = running(r, ["id"], order, "__chunk", [count_of("__n", F.lit(1))]).drop("__chunk")
+    numbered = running(r, ["id"], order, "__chunk", [count_of("__n", F.lit(1))],
+                       dedupe_on=SENSOR_ID).drop("__chunk")
     blk = F.floor((F.col("__n") - 1) / block).cast("bigint")
     own = numbered.withColumn("__blk", blk).withColumn("__own", F.lit(True))
     context = numbered.where((F.col("__n") - 1) % block >= block - history) \
