@@ -39,7 +39,7 @@ JOBS = [
     (marks_logins, "window_join"), (marks_logins, "history_join"), (marks_logins, "login_fail_triples"),
     (words, "word_count"), (words, "word_count_running"),
     (sensors, "rolling_sum"), (sensors, "sensor_level_windows"), (sensors, "sensor_latest_upsert"),
-    (sensors, "sensor_level_alerts"),
+    (sensors, "sensor_level_alerts"), (sensors, "sensor_gap_report"),
     (window_process, "window_evict"), (window_process, "window_early_fire"),
 ] + [
     (udfs, n) for n in ["udf_scalar", "udtf_flat_map", "udaf_reduce", "udaf_accumulate", "udf_window"]

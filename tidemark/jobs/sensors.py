@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import arrival_chunk
 from tidemark.jobs.ingest import _SENSOR_FIELDS_CTE, SENSOR_ID, sensor_readings
 from tidemark.operators.windows import assign_tumbling
-from tidemark.plans.prefix import count_of, first_of, running, sum_of
+from tidemark.plans.prefix import count_of, first_of, last_of, running, sum_of
 
 RECORD_ORDER = ["kafka_ts"] + SENSOR_ID
 CHUNK_MS = 1_000
@@ -116,3 +116,28 @@ s AS (SELECT *, count(*) OVER w AS h, avg(vc) OVER w AS mean_before, stddev_pop(
 SELECT cluster, topic, kafka_partition, kafka_offset, id, ts, vc, mean_before, std_before FROM s
 WHERE h = 20 AND abs(vc - mean_before) > 3 * std_before
 """
+
+
+def sensor_gap_report(spark: SparkSession, data_dir: str, max_gap_ms: int = 60_000) -> DataFrame:
+    """Silences: per sensor, each gap of more than ``max_gap_ms`` between consecutive readings.
+
+    Readings are taken per sensor in reading-time order ``(ts, record
+    coordinates)``; the previous reading's time is a running value of the
+    chunked plan, so a busy sensor is still spread over many tasks.  One row
+    per gap: id, gap_start (time of the reading before it), gap_end (time of
+    the reading after it) and gap_ms.
+    """
+    r = sensor_readings(spark, data_dir, distinct=False) \
+        .withColumn("__chunk", F.floor(F.col("ts") / 1000).cast("bigint"))
+    order = ["ts"] + SENSOR_ID
+    prev = running(r, ["id"], order, "__chunk", [last_of("gap_start", F.col("ts"))],
+                   inclusive=False, dedupe_on=SENSOR_ID)
+    gaps = prev.withColumn("gap_ms", F.col("ts") - F.col("gap_start")).where(F.col("gap_ms") > max_gap_ms)
+    return gaps.select("id", "gap_start", F.col("ts").alias("gap_end"), "gap_ms")
+
+
+SENSOR_GAP_REPORT_SQL = "WITH " + _SENSOR_FIELDS_CTE + """,
+g AS (SELECT id, lag(ts) OVER (PARTITION BY id ORDER BY ts, cluster, topic, kafka_partition, kafka_offset)
+             AS gap_start, ts AS gap_end FROM r)
+SELECT id, gap_start, gap_end, gap_end - gap_start AS gap_ms FROM g WHERE gap_end - gap_start > 60000
+"""
