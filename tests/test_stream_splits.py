@@ -138,3 +138,12 @@ def test_sliced_source_stream_resumes_after_new_files(spark, data_root, tmp_path
     assert 0 < first < src.count()
     assert got.drop("slice").exceptAll(src).count() == 0 and src.exceptAll(got.drop("slice")).count() == 0
     assert got.where(F.col("slice") != F.pmod("seq", F.lit(4))).count() == 0
+
+
+def test_timer_driven_reports_match_the_batch_form(spark, data_root):
+    from tidemark.jobs import window_process
+    odd = os.path.join(data_root, "odd")
+    got = streams.periodic_pv_stream(spark, odd)
+    watermark = read_clicks(spark, odd).agg(F.max("timestamp")).first()[0] - 60_000
+    done = window_process.periodic_pv(spark, odd).where(F.col("report_time") < watermark)
+    assert _rows(got.where(F.col("report_time") < watermark)) == _rows(done)
