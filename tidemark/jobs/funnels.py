@@ -3,6 +3,8 @@
 * ``session_checkout_funnel``: of the sessions entering on each URL, how many
   reached the basket and how many went on to check out, which shows which
   landing pages convert.
+* ``user_path_transitions``: how often visitors go from one page to another
+  within a session, which maps how the shop is navigated.
 * ``click_late_rate_by_hour``: per arrival hour, how many clicks a
   2-second-delay event-time pipeline with 60 seconds of allowed lateness
   would have counted on time, as late refinements, or not at all, which
@@ -19,6 +21,7 @@ from tidemark.jobs.common import click_rows
 from tidemark.jobs.lateness import _STATUS_CTE, _late_rows
 from tidemark.operators.lateness import lateness_status
 from tidemark.operators.windows import assign_sessions
+from tidemark.plans.prefix import last_of, running
 
 
 def session_checkout_funnel(spark: SparkSession, data_dir: str, basket: str = "/basket",
@@ -73,3 +76,35 @@ SELECT date_trunc('hour', ingest_ts) AS arrival_hour, count(*)::BIGINT AS clicks
        count(*) FILTER (status = 'late')::BIGINT AS late
 FROM s GROUP BY ALL
 """
+
+
+def user_path_transitions(spark: SparkSession, data_dir: str, gap_ms: int = 10_000) -> DataFrame:
+    """How often a click on one URL is followed, in the same session, by a click on another.
+
+    Per user in ``(timestamp, seq)`` order, a click and the one before it are
+    in the same session when at most ``gap_ms`` apart, so each such click
+    gives one transition ``from_url -> to_url`` (null URLs kept).  The
+    previous click comes from one pass of the chunked running plan; the
+    transitions are then counted with a partial aggregate.  One row per pair:
+    from_url, to_url, transitions, users (distinct users making it).
+    """
+    c = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"]) \
+        .withColumn("__chunk", F.floor(F.col("timestamp") / 1000).cast("bigint"))
+    prev = F.struct(F.col("timestamp").alias("t"), F.col("url").alias("u"))
+    rows = running(c, ["user"], ["timestamp", "seq"], "__chunk", [last_of("__prev", prev)],
+                   inclusive=False, dedupe_on=["seq"])
+    steps = rows.where(F.col("__prev").isNotNull() & (F.col("timestamp") - F.col("__prev.t") <= gap_ms)) \
+        .select(F.col("__prev.u").alias("from_url"), F.col("url").alias("to_url"), "user")
+    per_user = steps.groupBy("from_url", "to_url", "user").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("from_url", "to_url").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users"))
+
+
+USER_PATH_TRANSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM click_events WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT "user", url AS to_url, "timestamp" AS ts,
+             lag(url) OVER w AS from_url, lag("timestamp") OVER w AS prev_ts
+      FROM c WINDOW w AS (PARTITION BY "user" ORDER BY "timestamp", seq))
+SELECT from_url, to_url, count(*)::BIGINT AS transitions, count(DISTINCT "user")::BIGINT AS users
+FROM p WHERE prev_ts IS NOT NULL AND ts - prev_ts <= 10000 GROUP BY from_url, to_url
+"""
