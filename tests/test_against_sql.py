@@ -49,7 +49,7 @@ JOBS = [
         "latest_url_per_user", "click_search_documents", "click_wide_cells", "dedupe_replayed_clicks"]
 ] + [
     (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
-    (funnels, "user_path_transitions"),
+    (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]

@@ -3,6 +3,8 @@
 * ``session_checkout_funnel``: of the sessions entering on each URL, how many
   reached the basket and how many went on to check out, which shows which
   landing pages convert.
+* ``basket_abandonment``: the sessions that put something in the basket but
+  never checked out after it, and the page they left from.
 * ``user_path_transitions``: how often visitors go from one page to another
   within a session, which maps how the shop is navigated.
 * ``click_late_rate_by_hour``: per arrival hour, how many clicks a
@@ -108,3 +110,34 @@ p AS (SELECT "user", url AS to_url, "timestamp" AS ts,
 SELECT from_url, to_url, count(*)::BIGINT AS transitions, count(DISTINCT "user")::BIGINT AS users
 FROM p WHERE prev_ts IS NOT NULL AND ts - prev_ts <= 10000 GROUP BY from_url, to_url
 """
+
+
+def basket_abandonment(spark: SparkSession, data_dir: str, basket: str = "/basket",
+                       checkout: str = "/checkout", gap_ms: int = 10_000) -> DataFrame:
+    """Sessions that reached the basket but did not check out after it, with where they ended.
+
+    Sessions are per user with a 10 s gap in (timestamp, seq) order.  One row
+    per abandoned session: user, session_start, clicks, first_basket (time of
+    its first basket click) and exit_url (its last click's URL, null kept).
+    """
+    c = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
+    tagged = assign_sessions(c, "user", "timestamp", "seq", gap_ms, keep=["url"], dedupe_on=["seq"])
+    by = F.struct("timestamp", "seq")
+    per_session = tagged.groupBy("user", "session_start").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.min(F.when(F.col("url") == basket, F.col("timestamp"))).alias("first_basket"),
+        F.max(F.when(F.col("url") == checkout, F.col("timestamp"))).alias("__last_checkout"),
+        F.max_by(F.struct(F.col("url").alias("u")), by)["u"].alias("exit_url"))
+    abandoned = F.col("first_basket").isNotNull() & (
+        F.col("__last_checkout").isNull() | (F.col("__last_checkout") <= F.col("first_basket")))
+    return per_session.where(abandoned).select("user", "session_start", "clicks", "first_basket", "exit_url")
+
+
+BASKET_ABANDONMENT_SQL = _SESSIONS_SQL + """,
+p AS (SELECT "user", sid, min(ts) AS session_start, count(*)::BIGINT AS clicks,
+             min(CASE WHEN url = '/basket' THEN ts END) AS b, max(CASE WHEN url = '/checkout' THEN ts END) AS k,
+             arg_max_null(url, (ts, seq)) AS exit_url
+      FROM s GROUP BY "user", sid)
+SELECT "user", session_start, clicks, b AS first_basket, exit_url FROM p
+WHERE b IS NOT NULL AND (k IS NULL OR k <= b)
+"""
