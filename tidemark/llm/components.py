@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow each node's label until it labels itself, twice as far in each round."""
+    while True:
+        above = parents.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        jumped = stored(parents.join(above, "label").select(
+            "node", F.col("above").alias("label"), (F.col("above") != F.col("label")).alias("moved")), "parents")
+        parents = jumped.select("node", "label")
+        if jumped.filter("moved").isEmpty():
+            return parents
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of ``edges`` (a, b) with the smallest node it is connected to.
+    """Label every node of ``edges`` (a, b) with a node that its whole component shares.
 
-    Each round a node takes the smallest label among its neighbours and then that
-    label's own label, so labels travel in doubling steps.  Each round's table goes to
-    shared storage; only the number of changes comes to the driver.
+    Each round hooks every node to its smallest neighbour, shrinks each tree that this
+    gives to its root, and goes on with the edges between different roots.  All tables
+    stay distributed; the driver only learns whether edges are left.
     Returns node, label.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-                    .select("node", F.least("node", "b").alias("label")), "labels")
-    while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-                .agg(F.min("label").alias("near")))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"),
-                                                 F.least("label", "near").alias("label"))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        following = stored(lower.join(jump, "label").select(
-            "node", F.least("label", "further").alias("label"), (F.least("label", "further") != F.col("old")).alias("new")),
-            "labels")
-        labels = following.select("node", "label")
-        if following.filter("new").isEmpty():
-            return labels
+    kind = edges.schema["a"].dataType.simpleString()
+    edges = stored(edges.filter("a != b").distinct(), "edges")
+    labels = edges.sparkSession.createDataFrame([], f"node {kind}, label {kind}")
+    while not edges.isEmpty():
+        ends = edges.select(F.col("a").alias("node"), "b").union(edges.select("b", "a"))
+        parents = _roots(stored(ends.groupBy("node").agg(F.min("b").alias("b"))
+                                .select("node", F.least("node", "b").alias("label")), "parents"))
+        higher = parents.select(F.col("node").alias("label"), F.col("label").alias("higher"))
+        labels = stored(labels.join(higher, "label", "left").select("node", F.coalesce("higher", "label").alias("label"))
+                        .union(parents.join(labels, "node", "left_anti")), "labels")
+        edges = stored(edges.join(parents.select(F.col("node").alias("a"), F.col("label").alias("x")), "a")
+                       .join(parents.select(F.col("node").alias("b"), F.col("label").alias("y")), "b")
+                       .filter("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "edges")
+    return labels

@@ -6,9 +6,9 @@ key bits to buckets: it starts with one bucket, and a bucket that holds too many
 entries is split by one more bit, doubling the directory where needed.  The entries
 lie in files by bucket, in key order, so that one task owns a range of keys.
 
-Equal keys don't prove equal texts.  For each key with several rows the smallest and
-the largest text are compared byte by byte; where they differ, the key's texts are
-chained apart by grouping on the texts themselves.
+Equal keys don't prove equal texts.  The texts of each key are compared byte by byte;
+where a key has more than one text, these are chained apart by grouping on the texts
+themselves.
 
 Copies are combined before each shuffle, so a text that makes up a third of all rows
 costs each task one entry.
@@ -97,10 +97,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                  F.monotonically_increasing_id().alias("row")), "copies-entries")
     index = write_index(entries, capacity, max_depth)
 
-    repeated = index.filter("group_size > 1").select("key")
-    mixed = stored(text.select("key", "compared").join(repeated, "key", "left_semi").groupBy("key")
-                   .agg(F.min("compared").alias("least"), F.max("compared").alias("most"))
-                   .filter("least != most").select("key"), "copies-mixed")
+    mixed = stored(text.select("key", "compared").distinct().groupBy("key").count().filter("count > 1").select("key"),
+                   "copies-mixed")
     if mixed.isEmpty():
         return _result(entries.join(index, "key"), id_col)
     chained = stored(text.join(mixed, "key", "left_semi").select(

@@ -180,7 +180,8 @@ def _verified(text: DataFrame, nodes: DataFrame, candidates: DataFrame, width: i
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .drop("label", "n", "total", "bytes"))
     texts = text.select("text", F.col("text_key").alias("key"), F.col("id").alias("text_id"))
-    found = texts.join(placed, (F.col("key") == F.col("text_key")) & F.col("text_id").eqNullSafe(F.col("id")))
+    # The candidates grow with the corpus, so they are never broadcast.
+    found = texts.join(placed.hint("merge"), (F.col("key") == F.col("text_key")) & F.col("text_id").eqNullSafe(F.col("id")))
     spread = found.select("node", "copies", "text", "pack", "block",
                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
     spread = spread.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

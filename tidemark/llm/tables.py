@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark.llm.words import slices
 from tidemark.session import checkpoint_root
 
 
@@ -27,3 +32,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A row's fold, 0 to ``folds`` - 1: the CRC-32 of its id as text; -1 without an id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(-1))
+
+
+def with_column_from_text(docs: DataFrame, text_col: str, name: str, kind: str, of_texts) -> DataFrame:
+    """Add a column that ``of_texts()(texts)`` computes from slices of a text column.
+
+    ``of_texts`` is called once in each task and returns a function of an Arrow string
+    array.  An existing column called ``name`` is replaced.
+    """
+    kept = [c for c in docs.columns if c != name]
+    schema = StructType([*docs.select(kept).schema, *docs.sparkSession.createDataFrame([], f"`{name}` {kind}").schema])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = of_texts()
+        for part in (x for batch in batches for x in slices(batch, text_col)):
+            columns = [part.column(c) for c in kept] + [compute(part.column(text_col))]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, name])
+
+    return docs.mapInArrow(add, schema)

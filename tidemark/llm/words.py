@@ -110,11 +110,13 @@ def shingle_hashes(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndar
     return mixed(out), ends
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part has at most ``most_bytes`` of text, or one row."""
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20,
+           most_rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part has at most ``most_bytes`` of text and ``most_rows``, or one row."""
     _, offsets = utf8(batch.column(column))
     first = 0
     while first < batch.num_rows:
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1)
+        end = min(end, first + most_rows)
         yield batch.slice(first, end - first)
         first = end
