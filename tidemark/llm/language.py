@@ -102,21 +102,24 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                   most_languages: int = 200) -> ByteNetwork | None:
     """Train on one window of up to ``most_texts`` texts for each language.
 
-    The texts are those whose hashes come first, among texts that have letters and a label.
+    The texts are drawn at random, with a fixed seed, from those that have letters and a label.
     The most frequent languages are learned; None if there is no such text.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = sorted(r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-                       .limit(most_languages).collect())
-    if not languages:
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+              .limit(most_languages).collect()}
+    if not counts:
         return None
-    order = F.xxhash64("text")
-    start = F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    windows = known.select("lang", order.alias("order"), F.substr("text", start, F.lit(WINDOW)).alias("text"))
+    languages = sorted(counts)
+    # Each row is drawn so that a few times the texts needed are left, however large the language.
+    share = F.lit({x: min(1.0, 4 * most_texts / n) for x, n in counts.items()})
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    windows = (known.withColumn("order", F.rand(7)).filter(F.col("order") < F.element_at(share, F.col("lang")))
+               .select("lang", "order", F.substr("text", start, F.lit(WINDOW)).alias("text")))
     first = Window.partitionBy("lang").orderBy("order", "text")
     rows = (windows.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= most_texts)
-            .filter(F.col("lang").isin(languages)).orderBy("lang", "nth").collect())
+            .orderBy("lang", "nth").collect())
     data = np.zeros((len(rows), WINDOW + max(WIDTHS) - 1), np.uint8)
     for row, line in zip(data, rows):
         text = np.frombuffer(line["text"].encode()[:WINDOW], np.uint8)

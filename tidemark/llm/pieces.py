@@ -3,7 +3,8 @@
 Words of equal length form a matrix of symbols.  In each round every word looks up all
 pairs of neighbours among the sorted keys of mergeable pairs, merges the pair with the
 best score, and so gets one symbol shorter; words without such a pair are done.  This
-gives what a byte-pair model gives.  (The best sum of piece scores would not.)
+gives what a byte-pair model gives.  (The path with the
+best sum of piece scores, which suits unigram models, differs for about half of all words.)
 """
 
 from __future__ import annotations
