@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.llm.personal_data import (all_spans, fit_spans, luhn, masked, pattern_spans, with_masked_text,
+from tidemark.llm.personal_data import (all_spans, document_personal_data, fit_spans, luhn, masked, pattern_spans, with_masked_text,
                                         with_personal_data)
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -53,3 +54,17 @@ def test_odd_texts(spark, field):
         [[], [], [(4, 10, "email")], [(50_001, 50_007, "email")]]
     assert [r.text for r in with_masked_text(docs, field).limit(3).collect()] == [None, "", "Ünï <email> x"]
     assert with_masked_text(docs, field).columns == docs.columns
+
+
+def test_digests_of_all_documents(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
+    rows = document_personal_data(spark, data_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        written = ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(x[2] == k for x in spans) for k in PLAIN)
+        assert set(filter(None, written.split(","))) <= set(r.spans.split(","))
+    assert sum(len(r.spans) for r in rows) > 1000

@@ -113,7 +113,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return None
     languages = sorted(counts)
     # Each row is drawn so that a few times the texts needed are left, however large the language.
-    share = F.lit({x: min(1.0, 4 * most_texts / n) for x, n in counts.items()})
+    share = F.create_map(*(F.lit(y) for x, n in counts.items() for y in (x, min(1.0, 4 * most_texts / n))))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     windows = (known.withColumn("order", F.rand(7)).filter(F.col("order") < F.element_at(share, F.col("lang")))
                .select("lang", "order", F.substr("text", start, F.lit(WINDOW)).alias("text")))

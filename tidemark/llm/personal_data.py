@@ -262,6 +262,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts and digest of the standard forms, and all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = with_personal_data(docs, fit_spans(docs)).withColumn("base", F.filter("found", lambda x: x["standard"]))
-    counts = [F.size(F.filter("base", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("base", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
                         _written(F.col("found")).alias("spans"))
