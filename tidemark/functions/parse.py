@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer text: an optional sign followed by ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Integer text: an optional sign followed by ASCII digits only, to the very end of the text.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Control characters and space, U+0000 to U+0020, stripped by a full trim.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"

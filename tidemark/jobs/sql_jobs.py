@@ -56,7 +56,7 @@ def sql_over_stream(spark: SparkSession, data_dir: str, state_dir: str | None =
     spark = configure(spark)
     folder = state_dir or job_folder(spark, "sql_over_stream")
     stream = (stream_table(spark, data_dir, "click_events")
-              .withWatermark("ingest_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+              .dropDuplicates(["seq"]))
     stream.createOrReplaceTempView(view)
     result = spark.sql(f"SELECT url, `user` FROM {view}")
     writer = result.writeStream.format("parquet").option("path", f"{folder}/result")

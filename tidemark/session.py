@@ -10,6 +10,7 @@ partitions and turn joins against small runtime results into broadcasts.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,6 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # Stream state (deduplication, joins, per-key processors) lives in RocksDB,
     # off the JVM heap, so large state does not pressure executor memory.
     conf.set("spark.sql.streaming.stateStore.providerClass",
@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on storage that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

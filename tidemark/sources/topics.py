@@ -48,11 +48,11 @@ def recorded_topic(spark: SparkSession, data_dir: str, cluster: str | None = Non
 
 
 def recorded_topic_stream(spark: SparkSession, data_dir: str, cluster: str | None = None,
-                          topic: str | None = None, dedupe_horizon: str = "1 hour") -> DataFrame:
-    """A recorded topic log replayed as a stream; copies dropped within a ``kafka_ts`` watermark."""
+                          topic: str | None = None) -> DataFrame:
+    """A recorded topic log replayed as a stream; copies dropped, however late they come."""
     df = stream_table(spark, data_dir, "sensor_messages")
     if cluster is not None:
         df = df.where(F.col("cluster") == cluster)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return df.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(COORDINATES)
+    return df.dropDuplicates(COORDINATES)

@@ -22,7 +22,7 @@ CREATE OR REPLACE TEMPORARY VIEW s1 AS
 SELECT kafka_partition, kafka_offset, id,
        try_cast(ts_text AS BIGINT) AS ts, try_cast(vc_text AS INT) AS vc
 FROM s1_typed
-WHERE n = 3 AND ts_text RLIKE '^[+-]?[0-9]+$$' AND vc_text RLIKE '^[+-]?[0-9]+$$'
+WHERE n = 3 AND ts_text RLIKE '^[+-]?[0-9]+\\z' AND vc_text RLIKE '^[+-]?[0-9]+\\z'
   AND try_cast(ts_text AS BIGINT) IS NOT NULL AND try_cast(vc_text AS INT) IS NOT NULL;
 
 DROP TABLE IF EXISTS ${sink};

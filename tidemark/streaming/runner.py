@@ -10,9 +10,7 @@ same job again with the same folder resumes after the last committed batch.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -41,7 +39,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 def has_data(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(p) and any(not n.startswith((".", "_")) for n in os.listdir(p))
+    """Whether a folder has files of its own, on whatever storage the path names."""
+    spark = SparkSession.active()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(folder) and any(not x.getPath().getName().startswith((".", "_")) for x in store.listStatus(folder))

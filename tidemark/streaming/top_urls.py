@@ -53,14 +53,13 @@ def _rank_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
 
 def maintain_top_urls(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
                       size_ms: int = 10_000, slide_ms: int = 5_000,
-                      dedupe_horizon: str = "1 hour", available_now: bool = True):
+                      available_now: bool = True):
     """Start the stream that keeps ``out/rankings`` up to date.
 
     ``clicks`` is a streaming DataFrame with ``seq, ingest_ts, url, timestamp``.
     """
     spark = clicks.sparkSession
-    deduped = (clicks.withWatermark("ingest_ts", dedupe_horizon)
-               .dropDuplicatesWithinWatermark(["seq"])
+    deduped = (clicks.dropDuplicates(["seq"])
                .where(F.col("url").isNotNull() & F.col("timestamp").isNotNull())
                .select("url", "timestamp"))
     writer = deduped.writeStream.foreachBatch(
@@ -70,15 +69,14 @@ def maintain_top_urls(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
 
 def maintain_top_urls_from_lines(lines: DataFrame, out: str, checkpoint: str, n: int = 2,
                                  size_ms: int = 10_000, slide_ms: int = 5_000,
-                                 dedupe_horizon: str = "1 hour", available_now: bool = True):
+                                 available_now: bool = True):
     """Like :func:`maintain_top_urls`, from raw click lines ``seq, ingest_ts, line``.
 
     Lines that do not parse are appended to ``out/rejects`` (seq and raw line,
     partitioned by batch id) in the same batch that ranks the accepted clicks.
     """
     spark = lines.sparkSession
-    parsed = (lines.withWatermark("ingest_ts", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["seq"])
+    parsed = (lines.dropDuplicates(["seq"])
               .select("seq", "line", parse_click_line("line").alias("click")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
