@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.jobs import lateness, running, streams, words
+from tidemark.functions.parse import int_text_as
+from tidemark.jobs import click_windows, lateness, marks_logins, running, sensors, streams, transforms, words
 from tidemark.sources.tables import read_clicks, read_word_lines
 
 
@@ -147,3 +149,36 @@ def test_timer_driven_reports_match_the_batch_form(spark, data_root):
     watermark = read_clicks(spark, odd).agg(F.max("timestamp")).first()[0] - 60_000
     done = window_process.periodic_pv(spark, odd).where(F.col("report_time") < watermark)
     assert _rows(got.where(F.col("report_time") < watermark)) == _rows(done)
+
+
+@pytest.mark.parametrize("table, order, stream, batch", [
+    ("click_events", "ingest_ts", streams.window_top_urls_stream, click_windows.window_top_urls),
+    ("keyed_marks", "seq", streams.window_join_stream, marks_logins.window_join),
+    ("keyed_marks", "seq", streams.history_join_stream, marks_logins.history_join),
+    ("sensor_messages", "kafka_ts", streams.sensor_latest_upsert_stream, sensors.sensor_latest_upsert)])
+def test_rows_that_come_in_reverse_order_all_count(spark, data_root, tmp_path, table, order, stream, batch):
+    source = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+    rows = rows.withColumn("__t", F.col(order).cast("double"))
+    files = _split(rows, "__t", 3, str(tmp_path), "stage")
+    folder = tmp_path / "data" / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    for src, dst in reversed(files):
+        _publish([(src, str(folder / os.path.basename(dst)))])
+        got = stream(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"))
+    assert _rows(got) == _rows(batch(spark, source))
+
+
+def test_a_table_of_another_owner_is_left_alone(spark, data_root):
+    spark.sql("CREATE TABLE IF NOT EXISTS default.someone_s (x INT) USING parquet")
+    try:
+        with pytest.raises(ValueError, match="not a result table"):
+            transforms.table_insert(spark, os.path.join(data_root, "sf0.001"), target_table="default.someone_s")
+        assert spark.table("default.someone_s").columns == ["x"]
+    finally:
+        spark.sql("DROP TABLE default.someone_s")
+
+
+def test_numbers_with_a_trailing_line_break_are_rejected(spark):
+    texts = spark.createDataFrame([("7\r",), ("7\n",), ("-7",)], "x string")
+    assert [r[0] for r in texts.select(int_text_as("x", "int")).collect()] == [None, None, -7]

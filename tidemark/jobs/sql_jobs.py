@@ -21,6 +21,7 @@ from tidemark.functions.parse import parse_sensor_value
 from tidemark.session import configure, job_folder
 from tidemark.sources.tables import stream_table
 from tidemark.sources.topics import COORDINATES, recorded_topic, recorded_topic_stream
+from tidemark.sinks.catalog import OWN, release_name
 from tidemark.streaming.runner import drain, has_data, overwrite_partitions, start
 
 log = logging.getLogger("tidemark.jobs.sql")
@@ -80,6 +81,7 @@ def sensor_sql_insert(spark: SparkSession, data_dir: str, job: str = "sensor_sql
     settings = dict(conf["settings"])
     settings["sink_location"] = job_folder(spark, job)
     recorded_topic(spark, data_dir).createOrReplaceTempView("sensor_topic")
+    release_name(spark, settings["sink"])
     for stmt in script_statements(os.path.join(SQL_DIR, conf["script"]), job, settings):
         spark.sql(stmt)
     sink = spark.table(settings["sink"])
@@ -135,10 +137,10 @@ def sensor_topic_to_table(spark: SparkSession, data_dir: str, state_dir: str | N
 
     drain(start(parsed.writeStream.foreachBatch(each), f"{folder}/checkpoint"))
     table = f"{sink.get('database', 'default')}.{sink['table']}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    release_name(spark, table)
     spark.sql(f"CREATE TABLE {table} (id STRING, ts BIGINT, vc INT, kafka_partition INT, "
               f"kafka_offset BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) "
-              f"LOCATION '{table_path}'")
+              f"LOCATION '{table_path}' {OWN}")
     if has_data(table_path):
         spark.sql(f"MSCK REPAIR TABLE {table}")
     return spark.table(table).select("kafka_partition", "kafka_offset", "id", "ts", "vc")

@@ -16,6 +16,7 @@ from tidemark.jobs.ingest import INGEST_CLICK_LINES_SQL, accepted_click_lines
 from tidemark.operators import basic
 from tidemark.plans.dedupe import distinct_records
 from tidemark.session import configure, job_folder
+from tidemark.sinks.catalog import OWN, release_name
 from tidemark.sinks.files import write_routed
 from tidemark.sources import tables
 
@@ -174,9 +175,9 @@ def table_insert(spark: SparkSession, data_dir: str, source_table: str = "clicks
     spark = configure(spark)
     clicks(spark, data_dir, ["user", "url"]).createOrReplaceTempView(source_table)
     location = job_folder(spark, target_table.split(".")[-1])
-    spark.sql(f"DROP TABLE IF EXISTS {target_table}")
+    release_name(spark, target_table)
     spark.sql(f"CREATE TABLE {target_table} (`user` STRING, url STRING) USING parquet "
-              f"LOCATION '{location}'")
+              f"LOCATION '{location}' {OWN}")
     spark.sql(f"INSERT INTO {target_table} SELECT `user`, url FROM {source_table}")
     return spark.table(target_table)
 

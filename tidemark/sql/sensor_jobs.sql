@@ -25,9 +25,7 @@ FROM s1_typed
 WHERE n = 3 AND ts_text RLIKE '^[+-]?[0-9]+\\z' AND vc_text RLIKE '^[+-]?[0-9]+\\z'
   AND try_cast(ts_text AS BIGINT) IS NOT NULL AND try_cast(vc_text AS INT) IS NOT NULL;
 
-DROP TABLE IF EXISTS ${sink};
-
 CREATE TABLE ${sink} (kafka_partition INT, kafka_offset BIGINT, id STRING, ts BIGINT, vc INT)
-USING parquet LOCATION '${sink_location}';
+USING parquet LOCATION '${sink_location}' TBLPROPERTIES ('tidemark.result' = 'true');
 
 INSERT INTO ${sink} SELECT * FROM s1;
