@@ -50,6 +50,7 @@ JOBS = [
 ] + [
     (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
     (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
+    (funnels, "search_to_item_rate"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]

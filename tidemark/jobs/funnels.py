@@ -5,6 +5,8 @@
   landing pages convert.
 * ``basket_abandonment``: the sessions that put something in the basket but
   never checked out after it, and the page they left from.
+* ``search_to_item_rate``: for each search query, how often an item page
+  follows later in the session, which rates the search results.
 * ``user_path_transitions``: how often visitors go from one page to another
   within a session, which maps how the shop is navigated.
 * ``click_late_rate_by_hour``: per arrival hour, how many clicks a
@@ -39,8 +41,8 @@ def session_checkout_funnel(spark: SparkSession, data_dir: str, basket: str = "/
     by = F.struct("timestamp", "seq")
     per_session = tagged.groupBy("user", "session_start").agg(
         F.min_by(F.struct(F.col("url").alias("u")), by)["u"].alias("entry_url"),
-        F.min(F.when(F.col("url") == basket, F.col("timestamp"))).alias("first_basket"),
-        F.max(F.when(F.col("url") == checkout, F.col("timestamp"))).alias("last_checkout"))
+        F.min(F.when(F.col("url") == basket, by)).alias("first_basket"),
+        F.max(F.when(F.col("url") == checkout, by)).alias("last_checkout"))
     converted = F.col("last_checkout") > F.col("first_basket")
     out = per_session.groupBy("entry_url").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -51,7 +53,7 @@ def session_checkout_funnel(spark: SparkSession, data_dir: str, basket: str = "/
 
 SESSION_CHECKOUT_FUNNEL_SQL = _SESSIONS_SQL + """,
 p AS (SELECT "user", sid, arg_min_null(url, (ts, seq)) AS entry_url,
-             min(CASE WHEN url = '/basket' THEN ts END) AS b, max(CASE WHEN url = '/checkout' THEN ts END) AS k
+             min(CASE WHEN url = '/basket' THEN {'t': ts, 's': seq} END) AS b, max(CASE WHEN url = '/checkout' THEN {'t': ts, 's': seq} END) AS k
       FROM s GROUP BY "user", sid)
 SELECT entry_url, count(*)::BIGINT AS sessions, count(b)::BIGINT AS reached_basket,
        count(*) FILTER (k > b)::BIGINT AS converted, count(*) FILTER (k > b) / count(*) AS conversion_rate
@@ -125,19 +127,49 @@ def basket_abandonment(spark: SparkSession, data_dir: str, basket: str = "/baske
     by = F.struct("timestamp", "seq")
     per_session = tagged.groupBy("user", "session_start").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.min(F.when(F.col("url") == basket, F.col("timestamp"))).alias("first_basket"),
-        F.max(F.when(F.col("url") == checkout, F.col("timestamp"))).alias("__last_checkout"),
+        F.min(F.when(F.col("url") == basket, by)).alias("first_basket"),
+        F.max(F.when(F.col("url") == checkout, by)).alias("__last_checkout"),
         F.max_by(F.struct(F.col("url").alias("u")), by)["u"].alias("exit_url"))
     abandoned = F.col("first_basket").isNotNull() & (
         F.col("__last_checkout").isNull() | (F.col("__last_checkout") <= F.col("first_basket")))
-    return per_session.where(abandoned).select("user", "session_start", "clicks", "first_basket", "exit_url")
+    return per_session.where(abandoned).select(
+        "user", "session_start", "clicks", F.col("first_basket.timestamp").alias("first_basket"), "exit_url")
 
 
 BASKET_ABANDONMENT_SQL = _SESSIONS_SQL + """,
 p AS (SELECT "user", sid, min(ts) AS session_start, count(*)::BIGINT AS clicks,
-             min(CASE WHEN url = '/basket' THEN ts END) AS b, max(CASE WHEN url = '/checkout' THEN ts END) AS k,
+             min(CASE WHEN url = '/basket' THEN {'t': ts, 's': seq} END) AS b, max(CASE WHEN url = '/checkout' THEN {'t': ts, 's': seq} END) AS k,
              arg_max_null(url, (ts, seq)) AS exit_url
       FROM s GROUP BY "user", sid)
-SELECT "user", session_start, clicks, b AS first_basket, exit_url FROM p
+SELECT "user", session_start, clicks, b.t AS first_basket, exit_url FROM p
 WHERE b IS NOT NULL AND (k IS NULL OR k <= b)
 """
+
+
+def search_to_item_rate(spark: SparkSession, data_dir: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per search query: its searches, how many an item page follows in the same session, and their share.
+
+    The query is the text between ``/search?q=`` and the next ``&``, as it was sent.  A session's
+    last item page decides for all its searches, so no task needs a session's rows together.
+    """
+    c = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"])
+    tagged = assign_sessions(c, "user", "timestamp", "seq", gap_ms, keep=["url"], dedupe_on=["seq"])
+    by = F.struct("timestamp", "seq")
+    items = (tagged.where(F.col("url").startswith("/item?sku=")).groupBy("user", "session_start")
+             .agg(F.max(by).alias("last_item")))
+    searches = tagged.where(F.col("url").startswith("/search?q=")).select(
+        "user", "session_start", by.alias("at"),
+        F.substring_index(F.expr("substring(url, 11)"), "&", 1).alias("query"))
+    out = searches.join(items, ["user", "session_start"], "left").groupBy("query").agg(
+        F.count(F.lit(1)).alias("searches"), F.count(F.when(F.col("last_item") > F.col("at"), 1)).alias("followed"))
+    return out.withColumn("rate", F.col("followed") / F.col("searches"))
+
+
+SEARCH_TO_ITEM_RATE_SQL = _SESSIONS_SQL + """,
+i AS (SELECT *, max(CASE WHEN starts_with(url, '/item?sku=') THEN {'t': ts, 's': seq} END)
+                OVER (PARTITION BY "user", sid) AS item FROM s)
+SELECT split_part(substr(url, 11), '&', 1) AS query, count(*)::BIGINT AS searches,
+       count(*) FILTER (item > {'t': ts, 's': seq})::BIGINT AS followed,
+       count(*) FILTER (item > {'t': ts, 's': seq}) / count(*) AS rate
+FROM i WHERE starts_with(url, '/search?q=') GROUP BY 1
+"""
