@@ -82,7 +82,7 @@ def fit_index(rows: DataFrame, most_sampled: int = 20_000, most_lists: int = 409
     rotation, _ = np.linalg.qr(random.standard_normal((width, width)))
     index = VectorIndex(rotation, longest, np.zeros((0, width)), np.zeros((0, width)))
     points = index.rotated(np.array(sample))
-    index.sample = points[:4096]
+    index.sample = points
     lists = min(most_lists, max(1, count // 400), len(points))
     index.centres = points[random.choice(len(points), lists, replace=False)]
     for _ in range(rounds):
@@ -127,11 +127,10 @@ def _search_block(index: VectorIndex, k: int):
         rows = rows.sort_values("id", ignore_index=True)
         asked, vectors = np.stack(queries["vector"]), np.stack(rows["vector"])
         points, ids, names = index.rotated(vectors), rows["id"].to_numpy(), queries["query"].to_numpy()
-        out = []
+        limits, out = queries["most"].to_numpy(), []
         for first in range(0, len(asked), 256):
             part, own = asked[first:first + 256], names[first:first + 256]
-            turned = index.rotated(part, query=True)
-            a, b = scan(turned, points, index.limits(turned, 2 * k + 2))  # some of the nearest may lie in other lists
+            a, b = scan(index.rotated(part, query=True), points, limits[first:first + 256])
             a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
             score = np.concatenate([(part[a[i:i + 65536]] * vectors[b[i:i + 65536]]).sum(axis=1)
                                     for i in range(0, len(a), 65536)] or [np.zeros(0)])
@@ -174,10 +173,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
         return nearest("vector")
 
     placed = stored(rows.withColumn("list", assign(1, False)[0]), "vector-lists")
+    @F.pandas_udf("double")
+    def limit(column: pd.Series) -> pd.Series:
+        # Twice as many as asked for, as some of the nearest may lie in lists that aren't scanned.
+        parts = [index.limits(index.rotated(np.stack(column[i:i + 256]), query=True), 2 * k + 2)
+                 for i in range(0, len(column), 256)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+
     sizes = {r["list"]: r["count"] for r in placed.groupBy("list").count().collect()}
     blocks = F.element_at(F.lit([math.ceil(sizes.get(i, 0) / BLOCK_ROWS) for i in range(len(index.centres))]), F.col("list") + 1)
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    asked = usable(queries, id_col, vector_col).filter(same).select(F.col("id").alias("query"), "vector")
+    asked = usable(queries, id_col, vector_col).filter(same).select(F.col("id").alias("query"), "vector", limit("vector").alias("most"))
     asked = (asked.withColumn("list", F.explode(assign(lists, True))).filter(blocks > 0)
              .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
     found = (asked.groupBy("list", "block").cogroup(placed.groupBy("list", "block"))
