@@ -124,6 +124,37 @@ def test_lateness_classifier_over_many_batches(spark, data_root, tmp_path):
     assert _rows(late) == _rows(expected)
 
 
+@pytest.mark.parametrize("table, order, stream, batch", [
+    ("login_events", "seq", streams.login_fail_triples_stream, marks_logins.login_fail_triples),
+    ("click_events", "ingest_ts", streams.url_window_lateness_stream, lateness.url_window_lateness)])
+def test_default_runs_can_be_resumed(spark, data_root, tmp_path, table, order, stream, batch):
+    source = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(source, f"{table}.parquet")).withColumn("__t", F.col(order).cast("double"))
+    folder = tmp_path / "data" / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    for src, dst in _split(rows, "__t", 3, str(tmp_path), "stage"):
+        _publish([(src, str(folder / os.path.basename(dst)))])
+        got = stream(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"))
+    assert _rows(got.fillna(-1)) == _rows(batch(spark, source).fillna(-1))
+
+
+def test_keyed_state_counts_marks_over_several_batches(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "odd")
+    marks = spark.read.parquet(os.path.join(source, "keyed_marks.parquet"))
+    folder = tmp_path / "data" / "keyed_marks.parquet"
+    folder.mkdir(parents=True)
+    files = [(src, str(folder / os.path.basename(dst))) for src, dst in _split(marks, "seq", 3, str(tmp_path), "stage")]
+    for some in (files[:2], files[2:]):
+        _publish(some)
+        got = streams.udf_keyed_process(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"),
+                                        files_per_trigger=1)
+    left = F.coalesce(F.col("origin") == "feed_a", F.lit(False)).cast("int")
+    expected = (marks.dropDuplicates(["seq"]).where("key IS NOT NULL AND timestamp IS NOT NULL")
+                .groupBy("key", (F.col("timestamp") - F.pmod("timestamp", F.lit(10_000))).alias("window_start"))
+                .agg(F.sum(left), F.sum(1 - left)))
+    assert _rows(got) == _rows(expected)
+
+
 def test_sliced_source_stream_resumes_after_new_files(spark, data_root, tmp_path):
     odd = os.path.join(data_root, "odd")
     clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
@@ -132,9 +163,9 @@ def test_sliced_source_stream_resumes_after_new_files(spark, data_root, tmp_path
     table.mkdir(parents=True)
     files = [(src, str(table / os.path.basename(dst))) for src, dst in parts]
     state = str(tmp_path / "state")
-    _publish(files[:1])
+    _publish(files[1:2])
     first = streams.sliced_source_stream(spark, str(tmp_path / "data"), state_dir=state, n=4).count()
-    _publish(files[1:])
+    _publish([files[0], files[2]])
     got = streams.sliced_source_stream(spark, str(tmp_path / "data"), state_dir=state, n=4)
     src = read_clicks(spark, odd)
     assert 0 < first < src.count()

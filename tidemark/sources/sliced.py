@@ -3,11 +3,12 @@
 Registered as the Python data source ``click_slices``.  The planner gets n
 input partitions and Spark runs one task per partition; reader r yields the
 rows whose ``seq mod n = r`` (copies included) and tags them with ``slice = r``.
-The same source serves a stream: one micro-batch per new log file, with the
-file list as the offset, so a restarted query resumes after the files it has
-already committed.
+The same source serves a stream: a micro-batch covers the files that appeared
+since the last one.  The offset is the list of names seen, so a restarted query
+reads each file once, whatever the order in which names sort.
 
-Options: ``path`` (a Parquet file or a folder of them) and ``slices`` (n).
+Options: ``path`` (a Parquet file or a folder of them, as a local path or a URI
+that Arrow can open) and ``slices`` (n).
 """
 
 from __future__ import annotations
@@ -29,22 +30,33 @@ class SlicePartition(InputPartition):
         self.files = files
 
 
+def _storage(path: str):
+    """The file system of a local path or URI, and the path in it."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(path if "://" in path else os.path.abspath(path))
+
+
 def _list_files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(os.path.join(path, f) for f in os.listdir(path)
-                      if f.endswith(".parquet") and not f.startswith((".", "_")))
-    return [path]
+    from pyarrow.fs import FileSelector
+
+    store, root = _storage(path)
+    if store.get_file_info(root).is_file:
+        return [root]
+    return sorted(f.path for f in store.get_file_info(FileSelector(root))
+                  if f.is_file and f.base_name.endswith(".parquet") and not f.base_name.startswith((".", "_")))
 
 
-def _read_slice(files: list[str], index: int, slices: int):
+def _read_slice(path: str, files: list[str], index: int, slices: int):
     """Arrow batches of the rows of ``files`` whose seq falls in slice ``index``."""
     import numpy as np
     import pyarrow as pa
     import pyarrow.parquet as pq
 
+    store, _ = _storage(path)
     names = [f.name for f in CLICK_EVENTS.fields]
     for file in files:
-        pf = pq.ParquetFile(file)
+        pf = pq.ParquetFile(file, filesystem=store)
         for batch in pf.iter_batches(batch_size=65_536, columns=names):
             seq = batch.column("seq").to_numpy(zero_copy_only=False)
             part = batch.filter(pa.array(np.mod(seq, slices) == index))
@@ -66,27 +78,27 @@ class _BatchReader(DataSourceReader):
         return [SlicePartition(r, files) for r in range(self.slices)]
 
     def read(self, partition: SlicePartition):
-        yield from _read_slice(partition.files, partition.value, self.slices)
+        yield from _read_slice(self.path, partition.files, partition.value, self.slices)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Offsets count the log files seen so far (in name order)."""
+    """Offsets name the log files seen so far."""
 
     def __init__(self, path: str, slices: int):
         self.path, self.slices = path, slices
 
     def initialOffset(self):
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        return {"files": len(_list_files(self.path))}
+        return {"files": _list_files(self.path)}
 
     def partitions(self, start, end):
-        files = _list_files(self.path)[start["files"]:end["files"]]
+        files = sorted(set(end["files"]).difference(start["files"]))
         return [SlicePartition(r, files) for r in range(self.slices)]
 
     def read(self, partition: SlicePartition):
-        yield from _read_slice(partition.files, partition.value, self.slices)
+        yield from _read_slice(self.path, partition.files, partition.value, self.slices)
 
     def commit(self, end):
         pass

@@ -21,11 +21,13 @@ from tidemark.plans.prefix import Acc, combine, running, total_of
 from tidemark.streaming.runner import drain, has_data, overwrite_partitions, start
 
 
-def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The carried table as written by the latest batch before ``batch_id``, or None."""
+def previous_version(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
+    """The carried table as written by the latest batch (before ``batch_id``, if given), or None."""
     if not has_data(path):
         return None
-    versions = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    versions = spark.read.parquet(path)
+    if batch_id is not None:
+        versions = versions.where(F.col("batch_id") < batch_id)
     last = versions.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None

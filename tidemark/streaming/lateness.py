@@ -15,8 +15,8 @@ output for them, so this classifier applies the row-level rule itself
 
 Open and recently closed windows and the largest event time are carried to
 the next batch in tables keyed by batch id.  A closed window is dropped once
-its allowed lateness has passed.  When the input ends, :func:`flush` emits
-the windows that are still open.
+its allowed lateness has passed.  :func:`open_windows` gives the windows that
+are still open, for readers who take the input as complete.
 """
 
 from __future__ import annotations
@@ -114,26 +114,27 @@ def lateness_stream(stream: DataFrame, key: str, ts: str, order: list[str], arri
     return start(stream.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
 
-def flush(spark: SparkSession, folder: str, delay_ms: int = 2_000) -> None:
-    """At the end of input, emit the first result of every window still open.
+def open_windows(spark: SparkSession, folder: str, delay_ms: int = 2_000) -> DataFrame | None:
+    """What every window still open would emit first, if no earlier row arrives any more.
 
-    Only for an input that is complete; the stream must not be resumed after.
+    Nothing is written, so the stream can go on later.
     """
-    if not has_data(f"{folder}/windows"):
-        return
-    last = spark.read.parquet(f"{folder}/windows").agg(F.max("batch_id")).first()[0]
-    windows = previous_version(spark, f"{folder}/windows", last + 1)
-    top = previous_version(spark, f"{folder}/max_ts", last + 1).first()["m"]
+    windows = previous_version(spark, f"{folder}/windows")
+    if windows is None:
+        return None
+    top = previous_version(spark, f"{folder}/max_ts").first()["m"]
     wm = None if top is None else top - delay_ms - 1
     still_open = F.lit(wm).isNull() | (F.col("window_end") - 1 > F.lit(wm))
-    fired = windows.where(still_open & (F.col("on_time") > 0)).select(
+    return windows.where(still_open & (F.col("on_time") > 0)).select(
         "key", "window_start", "window_end", F.lit(None).cast("bigint").alias("emit_seq"),
         F.col("on_time").alias("views"))
-    overwrite_partitions(_tag(fired, last + 1), f"{folder}/emits", ["batch_id"])
 
 
-def read_emits(spark: SparkSession, folder: str) -> DataFrame:
+def read_emits(spark: SparkSession, folder: str, open_too: bool = False) -> DataFrame:
+    """The emissions written so far, on request with those of :func:`open_windows`."""
     schema = "key string, window_start bigint, window_end bigint, emit_seq bigint, views bigint"
-    if not has_data(f"{folder}/emits"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch_id bigint").parquet(f"{folder}/emits").drop("batch_id")
+    found = spark.createDataFrame([], schema)
+    if has_data(f"{folder}/emits"):
+        found = spark.read.schema(schema + ", batch_id bigint").parquet(f"{folder}/emits").drop("batch_id")
+    windows = open_windows(spark, folder) if open_too else None
+    return found if windows is None else found.unionByName(windows)

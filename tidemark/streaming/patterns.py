@@ -7,7 +7,8 @@ releases, in event-time order, those at or below the event-time watermark
 matched together with the last ``steps - 1`` rows released earlier for the
 same key (the carried tail), so matches spanning batches are found, and each
 match is emitted once: it always holds at least one newly released row.
-When the input ends, :func:`flush` releases everything still pending.
+:func:`pending_matches` matches the rows still pending without releasing them,
+so that a reader sees the matches of all rows and the stream can go on later.
 
 All carried tables are written under paths keyed by batch id, so a replayed
 batch gives the same outputs.
@@ -21,44 +22,46 @@ from pyspark.sql import functions as F
 from tidemark.streaming.incremental import previous_version
 from tidemark.streaming.runner import has_data, overwrite_partitions, start
 
-ROW_SCHEMA = "key string, seq bigint, ts bigint, hit boolean"
-
 
 def _tag(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def _match(spark: SparkSession, folder: str, batch_id: int, rows: DataFrame, watermark: Column | None,
-           steps: int) -> None:
-    """Release rows up to ``watermark`` (all when None), match them, and carry the rest."""
+def _matches(both: DataFrame, steps: int) -> DataFrame:
+    """Runs of ``steps`` adjacent rows of a key that all hit and whose last row is ``__new``."""
+    w = Window.partitionBy("key").orderBy("ts", "seq")
+    lagged = both
+    for k in range(1, steps):
+        lagged = lagged.withColumn(f"__hit{k}", F.lag("hit", k).over(w)) \
+            .withColumn(f"__seq{k}", F.lag("seq", k).over(w)) \
+            .withColumn(f"__ts{k}", F.lag("ts", k).over(w))
+    all_hit = F.col("hit")
+    for k in range(1, steps):
+        all_hit = all_hit & F.coalesce(F.col(f"__hit{k}"), F.lit(False))
+    first = steps - 1
+    return lagged.where(F.col("__new") & all_hit).select(
+        "key", F.col(f"__seq{first}").alias("first_seq"),
+        *[F.col(f"__ts{k}").alias(f"ts_{steps - 1 - k}") for k in range(first, 0, -1)],
+        F.col("ts").alias(f"ts_{steps - 1}"))
+
+
+def _with_tail(rows: DataFrame, tail: DataFrame | None) -> DataFrame:
+    new = rows.withColumn("__new", F.lit(True))
+    return new if tail is None else new.unionByName(tail.withColumn("__new", F.lit(False)))
+
+
+def _release(spark: SparkSession, folder: str, batch_id: int, rows: DataFrame, watermark: Column, steps: int) -> None:
+    """Release rows up to ``watermark``, match them, and carry the rest."""
     pending = previous_version(spark, f"{folder}/pending", batch_id)
     tail = previous_version(spark, f"{folder}/tail", batch_id)
     held = rows if pending is None else rows.unionByName(pending)
     held = held.persist()
     try:
-        if watermark is None:
-            release, keep = held, held.limit(0)
-        else:
-            release, keep = held.where(F.col("ts") <= watermark), held.where(F.col("ts") > watermark)
+        release, keep = held.where(F.col("ts") <= watermark), held.where(F.col("ts") > watermark)
         overwrite_partitions(_tag(keep, batch_id), f"{folder}/pending", ["batch_id"])
 
-        new = release.withColumn("__new", F.lit(True))
-        both = new if tail is None else new.unionByName(tail.withColumn("__new", F.lit(False)))
-        w = Window.partitionBy("key").orderBy("ts", "seq")
-        lagged = both
-        for k in range(1, steps):
-            lagged = lagged.withColumn(f"__hit{k}", F.lag("hit", k).over(w)) \
-                .withColumn(f"__seq{k}", F.lag("seq", k).over(w)) \
-                .withColumn(f"__ts{k}", F.lag("ts", k).over(w))
-        all_hit = F.col("hit")
-        for k in range(1, steps):
-            all_hit = all_hit & F.coalesce(F.col(f"__hit{k}"), F.lit(False))
-        first = steps - 1
-        matches = lagged.where(F.col("__new") & all_hit).select(
-            "key", F.col(f"__seq{first}").alias("first_seq"),
-            *[F.col(f"__ts{k}").alias(f"ts_{steps - 1 - k}") for k in range(first, 0, -1)],
-            F.col("ts").alias(f"ts_{steps - 1}"))
-        overwrite_partitions(_tag(matches, batch_id), f"{folder}/matches", ["batch_id"])
+        both = _with_tail(release, tail)
+        overwrite_partitions(_tag(_matches(both, steps), batch_id), f"{folder}/matches", ["batch_id"])
 
         last = Window.partitionBy("key").orderBy(F.col("ts").desc(), F.col("seq").desc())
         new_tail = both.withColumn("__r", F.row_number().over(last)) \
@@ -88,27 +91,25 @@ def consecutive_stream(stream: DataFrame, key: str, seq: str, ts: str, hit: Colu
         top = batch_max.first()["m"]
         overwrite_partitions(_tag(spark.createDataFrame([(top,)], "m bigint"), batch_id),
                              f"{folder}/max_ts", ["batch_id"])
-        # With no event time seen yet nothing is released.
-        wm = F.lit(top - delay_ms if top is not None else -(2 ** 62)).cast("bigint")
-        _match(spark, folder, batch_id, batch, wm, steps)
+        # With no event time seen yet nothing is released.  The newest row always stays
+        # pending, so that every batch writes a version of the pending rows.
+        wm = F.lit(top - max(delay_ms, 1) if top is not None else -(2 ** 62)).cast("bigint")
+        _release(spark, folder, batch_id, batch, wm, steps)
 
     return start(rows.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
 
-def flush(spark: SparkSession, folder: str, steps: int = 3) -> None:
-    """At the end of input, release and match every row still pending.
-
-    Only for an input that is complete: the flush is recorded as the batch
-    after the last one, so the stream must not be resumed afterwards.
-    """
-    if not has_data(f"{folder}/pending"):
-        return
-    last = spark.read.parquet(f"{folder}/pending").agg(F.max("batch_id")).first()[0]
-    _match(spark, folder, last + 1, spark.createDataFrame([], ROW_SCHEMA), None, steps)
+def pending_matches(spark: SparkSession, folder: str, steps: int = 3) -> DataFrame | None:
+    """The matches that end in a row still pending, if no earlier row arrives any more."""
+    pending = previous_version(spark, f"{folder}/pending")
+    if pending is None:
+        return None
+    return _matches(_with_tail(pending, previous_version(spark, f"{folder}/tail")), steps)
 
 
-def read_matches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_matches(spark: SparkSession, folder: str, schema: str, pending_too: bool = False, steps: int = 3) -> DataFrame:
+    """The matches written so far, on request with those of :func:`pending_matches`."""
     path = f"{folder}/matches"
-    if not has_data(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    found = spark.read.parquet(path).drop("batch_id") if has_data(path) else spark.createDataFrame([], schema)
+    pending = pending_matches(spark, folder, steps) if pending_too else None
+    return found if pending is None else found.unionByName(pending)
