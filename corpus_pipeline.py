@@ -25,31 +25,33 @@ from tidemark.llm.near_copies import near_copies
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import fit_spans, with_masked_text
 from tidemark.llm.quality import fit_quality, with_quality
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import free_name, read_table, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, model, score_col="quality_score").filter("quality_score >= 0.3").drop("quality_score")
+    score = free_name(docs, "quality_score")
+    return with_quality(docs, model, score_col=score).filter(F.col(score) >= 0.3).drop(score)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Give each row a key of its own that sorts by doc_id, nulls last."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Give each row a key of its own that sorts by doc_id, nulls last; return the key's name too."""
+    name = free_name(docs, "row_key")
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn("row_key", key), "numbered")
+    return stored(docs.withColumn(name, key), "numbered"), name
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = _numbered(docs)
-    kept = exact_copies(rows, id_col="row_key").filter("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    rows, key = _numbered(docs)
+    kept = exact_copies(rows, id_col=key).filter("kept").select(key)
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = _numbered(docs)
-    kept = near_copies(rows, id_col="row_key").filter("first").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    rows, key = _numbered(docs)
+    kept = near_copies(rows, id_col=key).filter("first").select(key)
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

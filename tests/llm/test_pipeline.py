@@ -16,6 +16,7 @@ def made(spark, tmp_path_factory):
              (22, good[2] + " Write to a.b@c.de.", "en", None, None), (None, None, None, None, None)]
     rows += [(30 + i, f"BUY!! NOW{i}!! CHEAP!! " * 20, "en", "a", 3) for i in range(12)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .selectExpr("*", "doc_id AS row_key", "'mine' AS Quality_Score", "'mine' AS masked_text") \
         .write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, int(i < 12), 0) for i in [*range(11), *range(30, 41)]],
                           "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -28,7 +29,9 @@ def test_each_stage_acts_and_keeps_the_columns(spark, made):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.stored(stage(spark, docs, made), "test")
         assert docs.columns == columns
-        kept[name] = {r.doc_id: r.text for r in docs.collect()}
+        rows = docs.collect()
+        assert all((r.row_key, r.Quality_Score, r.masked_text) == (r.doc_id, "mine", "mine") for r in rows)
+        kept[name] = {r.doc_id: r.text for r in rows}
     assert not any(i and i >= 30 for i in kept["quality"]) and set(range(12)) <= set(kept["quality"])
     assert set(kept["quality"]) - set(kept["exact copies"]) == {0}  # 20 is longer
     assert set(kept["exact copies"]) - set(kept["near copies"]) == {21, 22}

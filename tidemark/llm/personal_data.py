@@ -250,8 +250,7 @@ def with_masked_text(docs: DataFrame, field: SpanField, text_col: str = "text")
     def mask():
         return lambda texts: pa.array([x and masked(x, all_spans(x, field)[1]) for x in texts.to_pylist()], pa.string())
 
-    return with_column_from_text(docs, text_col, "masked_text", "string", mask).select(
-        *(F.col("masked_text").alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    return with_column_from_text(docs, text_col, text_col, "string", mask).select(docs.columns)
 
 
 def _written(spans) -> Column:

@@ -34,6 +34,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A row's fold, 0 to ``folds`` - 1: the CRC-32 of its id as text; -1 without an id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(-1))
