@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from tidemark.functions.parse import int_text_as
 from tidemark.jobs import click_windows, lateness, marks_logins, running, sensors, streams, transforms, words
 from tidemark.sources.tables import read_clicks, read_word_lines
@@ -200,6 +201,19 @@ def test_rows_that_come_in_reverse_order_all_count(spark, data_root, tmp_path, t
     assert _rows(got) == _rows(batch(spark, source))
 
 
+def test_the_traffic_board_is_corrected_by_late_clicks_and_resumes(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(source, "click_events.parquet")).withColumn("__t", F.unix_micros("ingest_ts"))
+    folder = tmp_path / "data" / "click_events.parquet"
+    folder.mkdir(parents=True)
+    files = [(src, str(folder / os.path.basename(dst))) for src, dst in _split(rows, "__t", 4, str(tmp_path), "stage")]
+    for some in (files[2:], files[:2]):
+        _publish(some)
+        got = streams.live_traffic_board(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"),
+                                         files_per_trigger=1)
+    assert_same_rows(got, source, streams.LIVE_TRAFFIC_BOARD_SQL)
+
+
 def test_a_table_of_another_owner_is_left_alone(spark, data_root):
     spark.sql("CREATE TABLE IF NOT EXISTS default.someone_s (x INT) USING parquet")
     try:
