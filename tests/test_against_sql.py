@@ -50,7 +50,8 @@ JOBS = [
 ] + [
     (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
     (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
-    (funnels, "search_to_item_rate"),
+    (funnels, "search_to_item_rate"), (funnels, "page_engagement_report"),
+    (sensors, "topic_delivery_audit"), (streams, "live_traffic_board"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]
@@ -84,3 +85,15 @@ def test_job_matches_sql(spark, odd, module, name):
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
 def test_stream_job_matches_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_missing_offsets_are_listed_for_replay(spark, odd, tmp_path):
+    messages = spark.read.parquet(f"{odd}/sensor_messages.parquet")
+    messages.where("kafka_offset % 7 NOT IN (2, 3)").coalesce(1).write.parquet(f"{tmp_path}/some")
+    (written,) = (tmp_path / "some").glob("*.parquet")
+    written.rename(tmp_path / "sensor_messages.parquet")
+    audit = sensors.topic_delivery_audit(spark, str(tmp_path), f"{tmp_path}/replay")
+    assert_same_rows(audit, str(tmp_path), sensors.TOPIC_DELIVERY_AUDIT_SQL)
+    ranges = spark.read.parquet(f"{tmp_path}/replay").collect()
+    assert all((r.from_offset % 7, r.to_offset % 7) == (2, 3) for r in ranges)
+    assert 2 * len(ranges) == sum(r.missing for r in audit.collect()) > 0

@@ -9,6 +9,8 @@
   follows later in the session, which rates the search results.
 * ``user_path_transitions``: how often visitors go from one page to another
   within a session, which maps how the shop is navigated.
+* ``page_engagement_report``: per page, how often visits begin, end or consist
+  of it alone, and how long visitors stay before their next click.
 * ``click_late_rate_by_hour``: per arrival hour, how many clicks a
   2-second-delay event-time pipeline with 60 seconds of allowed lateness
   would have counted on time, as late refinements, or not at all, which
@@ -173,3 +175,47 @@ SELECT split_part(substr(url, 11), '&', 1) AS query, count(*)::BIGINT AS searche
        count(*) FILTER (item > {'t': ts, 's': seq}) / count(*) AS rate
 FROM i WHERE starts_with(url, '/search?q=') GROUP BY 1
 """
+
+
+def page_engagement_report(spark: SparkSession, data_dir: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per URL: views, visitors, session entries, exits, bounces and mean time to the next click.
+
+    Sessions are per user with a 10 s gap in (timestamp, seq) order; clicks
+    without a URL share one row.  Each click counts for its own URL and, if it
+    goes on with a session, for the URL of the click before it, which thus was
+    no exit.  The click before and whether it was an entry are running values.
+    """
+    c = click_rows(spark, data_dir, ["user", "url", "timestamp"], ["user", "timestamp"]) \
+        .withColumn("__chunk", F.floor(F.col("timestamp") / 1000).cast("bigint"))
+    prev = F.struct(F.col("timestamp").alias("t"), F.col("url").alias("u"))
+    order = ["timestamp", "seq"]
+    rows = running(c, ["user"], order, "__chunk", [last_of("__prev", prev)], inclusive=False, dedupe_on=["seq"])
+    entry = F.col("__prev").isNull() | (F.col("timestamp") - F.col("__prev.t") > gap_ms)
+    rows = running(rows.withColumn("__entry", entry.cast("bigint")), ["user"], order, "__chunk",
+                   [last_of("__prev_entry", F.col("__entry"))], inclusive=False)
+
+    def part(url, views, entries, followed, dwell, followed_entries):
+        values = {"views": views, "entries": entries, "followed": followed, "dwell": dwell,
+                  "followed_entries": followed_entries}
+        return F.struct(url.alias("url"), *(F.lit(v).cast("bigint").alias(k) for k, v in values.items()))
+
+    own = part(F.col("url"), 1, F.col("__entry"), 0, 0, 0)
+    before = part(F.col("__prev.u"), 0, 0, 1, F.col("timestamp") - F.col("__prev.t"), F.col("__prev_entry"))
+    parts = F.when(F.col("__entry") == 1, F.array(own)).otherwise(F.array(own, before))
+    sums = ["views", "entries", "followed", "dwell", "followed_entries"]
+    per_user = rows.select("user", F.inline(parts)).groupBy("url", "user").agg(*(F.sum(x).alias(x) for x in sums))
+    per_url = per_user.groupBy("url").agg(F.count(F.lit(1)).alias("visitors"), *(F.sum(x).alias(x) for x in sums))
+    return per_url.select(
+        "url", "views", "visitors", "entries", (F.col("views") - F.col("followed")).alias("exits"),
+        (F.col("entries") - F.col("followed_entries")).alias("bounces"),
+        F.when(F.col("followed") > 0, F.col("dwell") / F.col("followed")).alias("avg_dwell_ms"))
+
+
+PAGE_ENGAGEMENT_REPORT_SQL = _SESSIONS_SQL + """,
+n AS (SELECT *, row_number() OVER w AS nth, lead(ts) OVER w AS next_ts
+      FROM s WINDOW w AS (PARTITION BY "user", sid ORDER BY ts, seq))
+SELECT url, count(*)::BIGINT AS views, count(DISTINCT "user")::BIGINT AS visitors,
+       count(*) FILTER (nth = 1)::BIGINT AS entries, count(*) FILTER (next_ts IS NULL)::BIGINT AS exits,
+       count(*) FILTER (nth = 1 AND next_ts IS NULL)::BIGINT AS bounces, avg(next_ts - ts) AS avg_dwell_ms
+FROM n GROUP BY url
+"""

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.parse import parse_sensor_value
 from tidemark.functions.time import arrival_chunk
 from tidemark.jobs.ingest import _SENSOR_FIELDS_CTE, SENSOR_ID, sensor_readings
 from tidemark.operators.windows import assign_tumbling
 from tidemark.plans.prefix import count_of, first_of, last_of, running, sum_of
+from tidemark.session import configure, job_folder
+from tidemark.sources.tables import read_sensor_messages
 
 RECORD_ORDER = ["kafka_ts"] + SENSOR_ID
 CHUNK_MS = 1_000
@@ -141,3 +144,42 @@ g AS (SELECT id, lag(ts) OVER (PARTITION BY id ORDER BY ts, cluster, topic, kafk
              AS gap_start, ts AS gap_end FROM r)
 SELECT id, gap_start, gap_end, gap_end - gap_start AS gap_ms FROM g WHERE gap_end - gap_start > 60000
 """
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str, replay_dir: str | None = None) -> DataFrame:
+    """Per topic partition: records, redeliveries, missing offsets and records that don't parse.
+
+    Shows lost or damaged data.  Each unbroken range of missing offsets is
+    written to ``replay_dir`` (a new folder; by default in a job folder) as cluster, topic,
+    kafka_partition, from_offset and to_offset, so that it can be read again.
+    """
+    messages = read_sensor_messages(configure(spark), data_dir)
+    rejected = parse_sensor_value("value").isNull().cast("bigint")
+    records = messages.groupBy(*SENSOR_ID).agg(
+        F.count(F.lit(1)).alias("copies"), F.max(rejected).alias("rejected"), F.max("kafka_ts").alias("kafka_ts"))
+
+    *partition, offset = SENSOR_ID
+    chunks = messages.select(*SENSOR_ID, F.floor(F.col(offset) / 100_000).cast("bigint").alias("__chunk"))
+    before = running(chunks, partition, [offset], "__chunk", [last_of("before", F.col(offset))],
+                     inclusive=False, dedupe_on=SENSOR_ID)
+    missing = before.where(F.col(offset) - F.col("before") > 1).select(
+        *partition, (F.col("before") + 1).alias("from_offset"), (F.col(offset) - 1).alias("to_offset"))
+    missing.write.parquet(replay_dir or f"{job_folder(spark, 'topic_delivery_audit')}/missing_offsets")
+
+    return records.groupBy(*partition).agg(
+        F.count(F.lit(1)).alias("records"), (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
+        F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset"),
+        (F.max(offset) - F.min(offset) + 1 - F.count(F.lit(1))).alias("missing"),
+        F.sum("rejected").alias("rejected"), F.max("kafka_ts").alias("last_kafka_ts"))
+
+
+TOPIC_DELIVERY_AUDIT_SQL = "WITH " + _SENSOR_FIELDS_CTE + """,
+d AS (SELECT cluster, topic, kafka_partition, count(*) AS n, count(DISTINCT kafka_offset) AS records,
+             min(kafka_offset) AS low, max(kafka_offset) AS high, max(kafka_ts) AS last
+      FROM sensor_messages GROUP BY ALL),
+a AS (SELECT cluster, topic, kafka_partition, count(*) AS accepted FROM r GROUP BY ALL)
+SELECT d.cluster, d.topic, d.kafka_partition, records::BIGINT AS records, (n - records)::BIGINT AS redelivered,
+       low AS first_offset, high AS last_offset, (high - low + 1 - records)::BIGINT AS missing,
+       (records - coalesce(accepted, 0))::BIGINT AS rejected, last AS last_kafka_ts
+FROM d LEFT JOIN a USING (cluster, topic, kafka_partition)
+"""
