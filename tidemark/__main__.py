@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tidemark", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="dotted path of the job inside tidemark, e.g. jobs.running.rolling_max")
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")
     args = parser.parse_args(argv)
 
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"tidemark {args.job}").getOrCreate())
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

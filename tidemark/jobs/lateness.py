@@ -152,7 +152,7 @@ def late_side_output(spark: SparkSession, data_dir: str, delay_ms: int = 2_000,
     late = rows.where(lateness_status(F.col("wm_before"), F.col("window_end"), allowed_ms) == "late") \
         .select("seq", "user", "url", "timestamp", "wm_before")
     out = out_dir or job_folder(spark, "late_side_output")
-    late.write.mode("overwrite").parquet(out)
+    late.write.parquet(out)
     return spark.read.schema(late.schema).parquet(out)
 
 
@@ -208,7 +208,7 @@ def url_window_lateness(spark: SparkSession, data_dir: str, delay_ms: int = 2_00
     rows = rows.withColumn("status", lateness_status(F.col("wm_before"), F.col("window_end"), allowed_ms))
     late_out = late_dir or job_folder(spark, "url_window_late_rows")
     rows.where(F.col("status") == "late").select("seq", "url", "timestamp") \
-        .write.mode("overwrite").parquet(late_out)
+        .write.parquet(late_out)
     key = ["url", "window_start", "window_end"]
     on_time = rows.where(F.col("status") == "on_time").groupBy(*key) \
         .agg(F.count(F.lit(1)).alias("on_time"))

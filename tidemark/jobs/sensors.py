@@ -164,7 +164,7 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str, replay_dir: str | N
                      inclusive=False, dedupe_on=SENSOR_ID)
     missing = before.where(F.col(offset) - F.col("before") > 1).select(
         *partition, (F.col("before") + 1).alias("from_offset"), (F.col(offset) - 1).alias("to_offset"))
-    missing.write.parquet(replay_dir or f"{job_folder(spark, 'topic_delivery_audit')}/missing_offsets")
+    missing.write.parquet(replay_dir or job_folder(spark, "missing_offsets"))
 
     return records.groupBy(*partition).agg(
         F.count(F.lit(1)).alias("records"), (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),

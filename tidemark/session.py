@@ -9,9 +9,9 @@ partitions and turn joins against small runtime results into broadcasts.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,12 +72,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A path, not yet used, under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
