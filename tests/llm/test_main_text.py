@@ -38,3 +38,11 @@ def test_text_on_most_pages_of_a_site_goes_and_shared_articles_stay(spark):
     assert [texts[i] for i in range(20)] == [f"text {i if i > 8 else 'shared'}" for i in range(20)]
     assert texts[100] == texts[101] == "" and texts[103] == "Welcome to our site\nalone"
     assert with_main_text(pages.filter("page_id < 0")).count() == 0
+
+
+def test_an_article_copied_to_most_pages_of_a_site_stays(spark):
+    page = "<div><div>Welcome to our site</div><div><p>{}</p></div></div>"
+    want = [f"text {i if i < 15 else 'copied'}" for i in range(40)]
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(x)) for i, x in enumerate(want)],
+                                  "page_id long, url string, html string")
+    assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == want

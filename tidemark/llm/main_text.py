@@ -1,8 +1,9 @@
 """The main text of web pages, by removing what a site repeats on its pages.
 
 Every block element of a page is known by the hash of its source, so equal subtrees have
-equal hashes.  Spark counts on how many pages of a host each occurs.  A subtree on at
-least half of a host's pages is part of the site's template and goes.  Elements whose
+equal hashes.  Spark counts on how many pages of a host each occurs; pages with the same
+text count once, so copies of an article don't make it look like a template.  A subtree
+on at least half of these pages is part of the site's template and goes.  Elements whose
 tag, class, id or role names them as menu, footer, advert, comment and so on go too: the
 text in these can differ on every page.
 """
@@ -42,10 +43,14 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
 
-#: Pages of a host that a template's subtree is on, at least, and their least share of all its pages.
+#: Pages of a host with different texts that a template's subtree is on, at least, and their least share of all such pages.
 LEAST_PAGES, LEAST_SHARE = 10, 0.5
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 class Page:
     """A page's elements, as (tag, parent, first and last source position, aside), and its pieces of text."""
 
@@ -99,8 +104,7 @@ class Page:
 
     def hashes(self) -> list[int]:
         """A hash of each element's source; 0 for those that aren't blocks."""
-        return [int.from_bytes(blake2b(self.source[a:b].encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                if tag in BLOCKS else 0 for tag, _, a, b, _ in self.elements]
+        return [_hash(self.source[a:b]) if tag in BLOCKS else 0 for tag, _, a, b, _ in self.elements]
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The text outside template elements and asides; only that of articles, if the page has any."""
@@ -119,15 +123,20 @@ class Page:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (x for batch in batches for x in slices(batch, "html")):
-        # Each page also counts once under 0, for the number of the host's pages.
-        sets = [{0, *Page(x).hashes()} for x in part.column("html").to_pylist()]
-        host = part.column("host").take(pa.array([k for k, x in enumerate(sets) for _ in x], pa.int64()))
-        yield pa.RecordBatch.from_arrays([host, pa.array([h for x in sets for h in x], pa.int64())], ["host", "subtree"])
+        rows, subtrees, texts = [], [], []
+        for k, page in enumerate(map(Page, part.column("html").to_pylist())):
+            # Each page also counts once under 0, for the number of the host's pages.
+            own = {0, *page.hashes()}
+            rows += [k] * len(own)
+            subtrees += own
+            texts += [_hash(page.text())] * len(own)
+        yield pa.RecordBatch.from_arrays([part.column("host").take(pa.array(rows, pa.int64())), pa.array(subtrees, pa.int64()),
+                                          pa.array(texts, pa.int64())], ["host", "subtree", "text"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html) the hashes of the subtrees that most of its pages share."""
-    counts = (pages.filter("host != ''").mapInArrow(_subtrees, "host string, subtree long")
+    """For each host of ``pages`` (host, html) the hashes of the subtrees that most of its different pages share."""
+    counts = (pages.filter("host != ''").mapInArrow(_subtrees, "host string, subtree long, text long").distinct()
               .groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES))
     counts = stored(counts, "subtrees")
     totals = counts.filter("subtree = 0").select("host", F.col("n").alias("total"))
@@ -141,8 +150,7 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     White space inside a block becomes one space and character references are decoded.  A
     null or empty page has an empty text.  Without a host in ``url_col`` only named elements
-    are removed.  Repeated rows count as pages of their own.  An existing column ``name`` is
-    replaced.
+    are removed.  An existing column ``name`` is replaced.
     """
     others = [c for c in pages.columns if c not in (name, html_col)]
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://([^/?#:]+)", 1), F.lit(""))
