@@ -26,6 +26,15 @@ def test_unclosed_elements_and_asides():
     assert Page(source).text() == "A & B\nOne two three\nFour\n5\n6 <"
 
 
+def test_names_do_not_drop_the_article():
+    for source in ('<article class="post category-social"><p>Long text</article>', "<article class='comments-open'>Long text</article>",
+                   '<div class="content no-sidebar">Long text</div>', "<div class=social-layout><h1></h1><main>Long text</main></div>",
+                   '<h1>Hi</h1><div class="promo page"><article>Long text<div class="share">Share</div></article></div>',
+                   '<article>Long text</article><div id="comments"><article class="x">A much longer comment</article></div>',
+                   '<div>Long text</div><div class="sidebar"><article>Teaser</article></div>'):
+        assert Page(source).text() == "Long text", source
+
+
 def test_text_on_most_pages_of_a_site_goes_and_shared_articles_stay(spark):
     page = "<div><div>Welcome to our site</div><div><p>{}</p></div></div>"
     rows = [(i, f"http://a.example/{i}", page.format(f"text {i if i > 8 else 'shared'}"), "x") for i in range(20)]

@@ -5,7 +5,8 @@ equal hashes.  Spark counts on how many pages of a host each occurs; pages with
 text count once, so copies of an article don't make it look like a template.  A subtree
 on at least half of these pages is part of the site's template and goes.  Elements whose
 tag, class, id or role names them as menu, footer, advert, comment and so on go too: the
-text in these can differ on every page.
+text in these can differ on every page.  An article isn't dropped for its name, nor is an
+element around it that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ASIDE = frozenset("aside button footer form head nav select".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice notices popup promo related
 search share sharing sidebar social sponsor sponsored subscribe""".split())
+#: Beginnings and ends of names that tell what an element has or allows, not what it is, as in no-sidebar and comments-open.
+STATES = ("no-", "has-", "hide-", "with-", "without-"), ("-open", "-closed", "-enabled", "-disabled")
 #: An open element that the start of another one ends, unless one of the last ones lies between them.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "tr table"),
         "th": ("td th", "tr table"), "tr": ("tr", "table"), "option": ("option", "select")}
@@ -42,6 +45,7 @@ _ENDS = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in ENDS.i
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|[!?/][^<>]*+>)""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
+_QUOTES = str.maketrans("\"'", "  ")
 
 #: Pages of a host with different texts that a template's subtree is on, at least, and their least share of all such pages.
 LEAST_PAGES, LEAST_SHARE = 10, 0.5
@@ -51,6 +55,11 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _aside_words(attributes: str) -> set[str]:
+    names = " ".join(_NAMES.findall(attributes)).lower().translate(_QUOTES).split()
+    return {w for x in names if not x.startswith(STATES[0]) and not x.endswith(STATES[1]) for w in _WORD.findall(x)} & ASIDE_WORDS
+
+
 class Page:
     """A page's elements, as (tag, parent, first and last source position, aside), and its pieces of text."""
 
@@ -59,6 +68,9 @@ class Page:
         self.elements: list[list] = [["", -1, 0, len(source), False]]
         #: (element, text), with None between blocks.
         self.pieces: list[tuple[int, str | None]] = []
+        #: Elements that are asides for their names, with these words, and those of them around an article.
+        self._named: dict[int, set[str]] = {}
+        self._around: set[int] = set()
         self._open, at = [0], 0
         while found := _TAG.search(source, at):
             if found.start() > at:
@@ -68,6 +80,21 @@ class Page:
                 at = self._tag(found, found[2].lower())
         if at < len(source):
             self.pieces.append((self._open[-1], source[at:]))
+        if self._around:
+            self._keep_articles()
+
+    def _keep_articles(self) -> None:
+        """Asides around an article stay if they hold at least as much text as the page has outside its asides."""
+        sizes, gone = [0] * len(self.elements), []
+        for element, text in self.pieces:
+            sizes[element] += len((text or "").strip())
+        for _, parent, _, _, aside in self.elements:
+            gone.append(aside or (parent >= 0 and gone[parent]))
+        rest = sum(n for n, x in zip(sizes, gone) if not x)
+        for element in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[element][1]] += sizes[element]
+        for element in self._around:
+            self.elements[element][4] = sizes[element] < rest
 
     def _close(self, names: frozenset[str], within: frozenset[str], at: int) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -94,8 +121,14 @@ class Page:
             if tag == "br":
                 self.pieces.append((self._open[-1], " "))
             if tag not in EMPTY:
-                names = _WORD.findall(" ".join(_NAMES.findall(found[3])).lower()) if "=" in found[3] else ()
-                aside = tag in ASIDE or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(names))
+                aside = tag in ASIDE
+                if tag in ("article", "main"):
+                    # Comments are often articles of their own.
+                    self._around.update(e for e in self._open if e in self._named and
+                                        (tag == "main" or self._named[e].isdisjoint(("comment", "comments"))))
+                elif not aside and tag not in ("html", "body") and "=" in found[3] and (words := _aside_words(found[3])):
+                    self._named[len(self.elements)] = words
+                    aside = True
                 self.elements.append([tag, self._open[-1], found.start(), len(self.source), aside])
                 self._open.append(len(self.elements) - 1)
         if tag in BLOCKS:
