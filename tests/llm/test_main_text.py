@@ -55,3 +55,9 @@ def test_an_article_copied_to_most_pages_of_a_site_stays(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(x)) for i, x in enumerate(want)],
                                   "page_id long, url string, html string")
     assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == want
+
+
+def test_a_notice_on_all_pages_of_a_small_site_goes(spark):
+    rows = [(i, f"http://a.example/{i}", f"<div>Welcome to our site</div><div>text {i}</div>") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == ["text 0", "text 1", "text 2"]

@@ -48,7 +48,7 @@ _WORD = re.compile("[a-z]+")
 _QUOTES = str.maketrans("\"'", "  ")
 
 #: Pages of a host with different texts that a template's subtree is on, at least, and their least share of all such pages.
-LEAST_PAGES, LEAST_SHARE = 10, 0.5
+LEAST_PAGES, LEAST_SHARE = 3, 0.5
 
 
 def _hash(text: str) -> int:
