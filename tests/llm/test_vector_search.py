@@ -30,6 +30,16 @@ def test_recall_on_the_embeddings(spark, data_root):
     assert hits >= 0.95 * 20 * len(found)
 
 
+def test_recall_when_some_lists_are_not_scanned(spark):
+    vectors = np.random.default_rng(5).standard_normal((12_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(rows, rows.filter("vec_id % 40 = 0")).collect()}
+    ids = list(range(len(vectors)))
+    want = {(q, i) for q in ids[::40] for _, i in exact(ids, vectors, q, 20)}
+    assert len(found & want) >= 0.95 * len(want)
+
+
 def test_odd_rows_ties_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
     same = [(i, [1.0, 2.0, 0.5], "x") for i in range(1, 400)]

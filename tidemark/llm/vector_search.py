@@ -144,7 +144,7 @@ def _search_block(index: VectorIndex, k: int):
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 20, share: float = 0.6, least_lists: int = 16) -> DataFrame:
+                    k: int = 20, share: float = 0.8, least_lists: int = 16) -> DataFrame:
     """For each row of ``queries`` the ``k`` rows of ``vectors`` with the largest inner product.
 
     A query scans ``share`` of the lists, and at least ``least_lists``; it doesn't find the
