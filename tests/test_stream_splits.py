@@ -83,6 +83,22 @@ def test_login_failures_over_many_batches(spark, data_root, tmp_path):
     assert _rows(got) == _rows(marks_logins.login_fail_triples(spark, odd))
 
 
+def test_login_attempts_later_than_the_delay_count(spark, tmp_path):
+    from tidemark.jobs import marks_logins
+    # Made-up attempts: the second file completes one run of failures and breaks another.
+    first = [(1, "a", "fail", 1_000), (2, "a", "fail", 3_000), (3, "b", "fail", 1_000), (4, "b", "fail", 2_000),
+             (5, "b", "fail", 4_000), (6, "c", "fail", 1_000), (7, "c", "fail", 2_000), (8, "c", "fail", 3_000),
+             (9, "d", "success", 900_000)]
+    late = [(10, "a", "fail", 2_000), (11, "b", "success", 3_000), (12, "d", "fail", 901_000)]
+    for part in (first, late):
+        (spark.createDataFrame(part, "seq long, user_id string, event_type string, timestamp long").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "data" / "login_events.parquet")))
+        for complete in (False, True):
+            got = streams.login_fail_triples_stream(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"),
+                                                    delay_ms=60_000, input_complete=complete)
+            assert _rows(got) == _rows(marks_logins.login_fail_triples(spark, str(tmp_path / "data")))
+
+
 def test_rolling_max_over_many_batches(spark, data_root, tmp_path):
     odd = os.path.join(data_root, "odd")
     clicks = read_clicks(spark, odd).withColumn("__t", F.unix_micros("ingest_ts"))
@@ -187,6 +203,7 @@ def test_timer_driven_reports_match_the_batch_form(spark, data_root):
     ("click_events", "ingest_ts", streams.window_top_urls_stream, click_windows.window_top_urls),
     ("keyed_marks", "seq", streams.window_join_stream, marks_logins.window_join),
     ("keyed_marks", "seq", streams.history_join_stream, marks_logins.history_join),
+    ("login_events", "seq", streams.login_fail_triples_stream, marks_logins.login_fail_triples),
     ("sensor_messages", "kafka_ts", streams.sensor_latest_upsert_stream, sensors.sensor_latest_upsert)])
 def test_rows_that_come_in_reverse_order_all_count(spark, data_root, tmp_path, table, order, stream, batch):
     source = os.path.join(data_root, "sf0.001")

@@ -10,6 +10,10 @@ match is emitted once: it always holds at least one newly released row.
 :func:`pending_matches` matches the rows still pending without releasing them,
 so that a reader sees the matches of all rows and the stream can go on later.
 
+Rows that arrive after the watermark has passed them can add matches and break ones
+already emitted.  All rows are therefore kept, and :func:`read_matches` matches the
+keys with such late rows again over all their rows.
+
 All carried tables are written under paths keyed by batch id, so a replayed
 batch gives the same outputs.
 """
@@ -81,20 +85,24 @@ def consecutive_stream(stream: DataFrame, key: str, seq: str, ts: str, hit: Colu
     rows = stream.select(F.col(key).alias("key"), F.col(seq).alias("seq"), F.col(ts).alias("ts"),
                          F.coalesce(hit, F.lit(False)).alias("hit"))
 
+    def watermark(top: int | None) -> Column:
+        # With no event time seen yet nothing is released.  The newest row always stays
+        # pending, so that every batch writes a version of the pending rows.
+        return F.lit(top - max(delay_ms, 1) if top is not None else -(2 ** 62)).cast("bigint")
+
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        overwrite_partitions(_tag(batch, batch_id), f"{folder}/rows", ["batch_id"])
+        batch = spark.read.parquet(f"{folder}/rows").where(F.col("batch_id") == batch_id).drop("batch_id")
         seen = previous_version(spark, f"{folder}/max_ts", batch_id)
-        batch_max = batch.agg(F.max("ts").alias("m"))
-        if seen is not None:
-            batch_max = batch_max.unionByName(seen).agg(F.max("m").alias("m"))
-        top = batch_max.first()["m"]
+        before = seen.first()["m"] if seen is not None else None
+        top = max((x for x in (before, batch.agg(F.max("ts")).first()[0]) if x is not None), default=None)
         overwrite_partitions(_tag(spark.createDataFrame([(top,)], "m bigint"), batch_id),
                              f"{folder}/max_ts", ["batch_id"])
-        # With no event time seen yet nothing is released.  The newest row always stays
-        # pending, so that every batch writes a version of the pending rows.
-        wm = F.lit(top - max(delay_ms, 1) if top is not None else -(2 ** 62)).cast("bigint")
-        _release(spark, folder, batch_id, batch, wm, steps)
+        late = F.col("ts") <= watermark(before)
+        overwrite_partitions(_tag(batch.where(late).select("key").distinct(), batch_id), f"{folder}/late", ["batch_id"])
+        _release(spark, folder, batch_id, batch.where(~late), watermark(top), steps)
 
     return start(rows.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
@@ -108,8 +116,18 @@ def pending_matches(spark: SparkSession, folder: str, steps: int = 3) -> DataFra
 
 
 def read_matches(spark: SparkSession, folder: str, schema: str, pending_too: bool = False, steps: int = 3) -> DataFrame:
-    """The matches written so far, on request with those of :func:`pending_matches`."""
+    """The matches of the rows released so far, late ones included, on request with those of :func:`pending_matches`."""
     path = f"{folder}/matches"
     found = spark.read.parquet(path).drop("batch_id") if has_data(path) else spark.createDataFrame([], schema)
     pending = pending_matches(spark, folder, steps) if pending_too else None
-    return found if pending is None else found.unionByName(pending)
+    if pending is not None:
+        found = found.unionByName(pending)
+    if not has_data(f"{folder}/late"):
+        return found
+    late = spark.read.parquet(f"{folder}/late").select(F.col("key").alias("late_key")).distinct()
+    is_late = F.col("key").eqNullSafe(F.col("late_key"))
+    rows = spark.read.parquet(f"{folder}/rows").drop("batch_id").where(F.col("ts").isNotNull())
+    if not pending_too:
+        rows = rows.join(previous_version(spark, f"{folder}/pending").select("seq"), "seq", "left_anti")
+    again = _matches(_with_tail(rows.join(late, is_late, "left_semi"), None), steps)
+    return found.join(late, is_late, "left_anti").unionByName(again)
