@@ -39,7 +39,7 @@ def test_lines_that_are_not_prose_go():
 
 
 def test_clean_texts_stay():
-    for text in (f"{PROSE}\n\n{PROSE[:60]}", f"{PROSE}\nAll rights reserved.", "”Is it so?” he asked. " + PROSE,
+    for text in (f"{PROSE}\n\nIn winter it rests, and the miller mends", f"{PROSE}\nAll rights reserved.", "”Is it so?” he asked. " + PROSE,
                  "这 是 一 个 很 长 的 句 子 , 有 许 多 不 同 的 字 在 里 面 吗 。", PROSE + " It cost $5, or 10% less & no more."):
         found = judged(text, LineRules())
         assert found["kept"] and found["words_left"] > 15, text
