@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.cutting_stock import pack_patterns
 from tidemark.llm.tables import read_table, stored
-from tidemark.llm.tokens import WordTokens
+from tidemark.llm.tokens import shared_tokens
 from tidemark.llm.words import slices
 
 #: Lengths are rounded up to a multiple of a sequence's 256th part when patterns are chosen.
@@ -32,7 +32,7 @@ def _pieces(tokenizer_path: str, end_id: int, capacity: int, unit: int):
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen = WordTokens(tokenizer_path), defaultdict(int)
+        tokens, seen = shared_tokens(tokenizer_path), defaultdict(int)
         part = TaskContext.get().partitionId()
         for batch in (x for b in batches for x in slices(b, "text")):
             rows = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Sequence
 
@@ -41,3 +42,9 @@ class WordTokens:
         self.size += sum(map(len, new)) + 100 * len(new)
         known = self.known.__getitem__
         return [self._encoded([texts[k]])[0] if k in whole else b"".join(map(known, x)) for k, x in enumerate(words)]
+
+
+@functools.cache
+def shared_tokens(path: str) -> WordTokens:
+    """One encoder for each Python process, so that a worker's later tasks know the words of earlier ones."""
+    return WordTokens(path)
