@@ -45,6 +45,13 @@ def test_field_adds_other_forms_and_leaves_plain_numbers_alone(field):
         assert all_spans(clean, field)[1] == []
 
 
+def test_forms_far_into_long_texts_are_learned(spark):
+    filler = "plain words " * 3000
+    texts = [f"{filler} write to person{i}@mail{i}.example or +1 555 010 {1000 + i} today" for i in range(60)]  # made up
+    field = fit_spans(spark.createDataFrame([(x,) for x in texts], "text string"))
+    assert masked("Call 1 555 010 4321 now.", all_spans("Call 1 555 010 4321 now.", field)[1]) == "Call <phone> now."
+
+
 def test_odd_texts(spark, field):
     long = "9" * 50_000 + " a@b.cd " + "@" * 50_000
     docs = spark.createDataFrame([(1, None, "k"), (2, "", "k"), (3, "Ünï a@b.cd x", "k"), (3, long, None)],

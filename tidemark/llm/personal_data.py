@@ -177,13 +177,23 @@ def _separate(spans: list[Span]) -> list[Span]:
 
 def fit_spans(docs: DataFrame, text_col: str = "text", most_texts: int = 400, most_islands: int = 300,
               rounds: int = 12) -> SpanField:
-    """Train the field on islands of at most ``most_texts`` texts, chosen by their hash."""
-    rows = (docs.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9]@|@[a-z]|[0-9][0-9 .-]{7}"))
-            .select(F.substring("text", 1, 20_000).alias("text"), F.xxhash64("text").alias("order"))
-            .distinct().orderBy("order", "text").limit(most_texts).collect())
-    islands = sorted({m[0] for r in rows for m in _ISLAND.finditer(r["text"])})
+    """Train the field on ``most_islands`` islands of at most ``most_texts`` texts, both chosen by their hash.
+
+    The texts are read as a whole, in the tasks; only the chosen islands reach the driver.
+    """
+    texts = docs.select(F.col(text_col).alias("text")).withColumn("order", F.xxhash64("text"))
+    some = [r["order"] for r in texts.filter(F.col("text").rlike("[0-9]@|@[a-z]|[0-9][0-9 .-]{7}")).select("order")
+            .distinct().orderBy("order").limit(most_texts).collect()]
+
+    def islands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {m[0] for x in batch.column("text").to_pylist() for m in _ISLAND.finditer(x)}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["island"])
+
+    rows = (texts.filter(F.col("order").isin(some)).select("text").mapInArrow(islands, "island string").distinct()
+            .orderBy(F.xxhash64("island"), "island").limit(most_islands).collect())
     random = np.random.default_rng(3)
-    chosen = [islands[k] for k in random.permutation(len(islands))[:most_islands]]
+    chosen = [r["island"] for r in rows]
     truth = [_separate(pattern_spans(x)) for x in chosen]
     size = len(span_features("0", 0, 1)), len(KINDS) + 1
     field = SpanField(np.zeros(size), np.zeros((size[1], size[1])))
