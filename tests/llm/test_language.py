@@ -2,7 +2,12 @@ from __future__ import annotations
 
 import os
 
-from tidemark.llm.language import document_languages, fit_languages, with_language
+import numpy as np
+import pyarrow as pa
+
+from tidemark.llm.language import (FILTERS, WIDTHS, WINDOW, ByteNetwork, document_languages, fit_languages,
+                                   with_language)
+from tidemark.llm.words import folded
 
 
 def test_held_out_documents_get_their_language(spark, data_root):
@@ -17,10 +22,31 @@ def test_held_out_documents_get_their_language(spark, data_root):
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(i, t * (i + 1), lang) for lang, t in (("xx", "ababa baba "), ("yy", "ododo dodo ")) for i in range(20)]
-        + [(50, None, "xx"), (51, "", "yy"), (52, "12 %%", "yy"), (53, "dodo", None), (54, "ODODO " * 40_000, None)],
+        + [(50, None, "xx"), (51, "", "yy"), (52, "12 %%", "yy"), (53, "dodo", None), (54, "ODODO " * 40_000, None),
+           (55, "½ + ²", "xx")],
         "doc_id long, text string, lang string")
     network = fit_languages(docs)
     got = {r.doc_id: r.language.lang for r in with_language(docs.filter("doc_id >= 50"), network).collect()}
-    assert got == {50: "und", 51: "und", 52: "und", 53: "yy", 54: "yy"}
+    assert got == {50: "und", 51: "und", 52: "und", 53: "yy", 54: "yy", 55: "und"}
     assert fit_languages(docs.filter("doc_id < 0")) is None
     assert {r.language.lang for r in with_language(docs, None).collect()} == {"und"}
+
+
+def test_every_labelled_language_is_learned(spark):
+    docs = spark.createDataFrame([(f"text {i}", f"l{i:03d}") for i in range(250) for _ in range(2)], "text string, lang string")
+    assert len(fit_languages(docs, most_texts=1).languages) == 250
+
+
+def test_windows_equal_a_plain_network():
+    network = ByteNetwork.untrained(["a", "b", "c"])
+    text = "Ein Haus, deux maisons und 3 more. " * 30
+    low = folded(np.frombuffer(text.encode(), np.uint8)).tolist() + [0] * (max(WIDTHS) - 1)
+    sizes = [w for w in sorted(WIDTHS, reverse=True) for _ in range(FILTERS)]
+    total = np.zeros(3)
+    for first in range(0, len(text), WINDOW):
+        places = range(first, min(first + WINDOW, len(text)))
+        largest = [max(sum(network.tables[k][low[at + k], f] for k in range(width)) for at in places)
+                   for f, width in enumerate(sizes)]
+        score = np.exp(np.tanh(largest) @ network.weights + network.bias)
+        total += len(places) * score / score.sum()
+    assert np.allclose(network.languages_of(pa.array([text]))[0], total / len(text), atol=1e-5)

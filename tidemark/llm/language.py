@@ -24,7 +24,8 @@ from tidemark.llm.words import folded, utf8
 
 #: Filter widths, filters of each width, and bytes in a window.
 WIDTHS, FILTERS, WINDOW = (2, 3, 4), 8, 512
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and number signs such as ½.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -98,24 +99,28 @@ class ByteNetwork:
                     part -= (0.1 * gradient / len(some) / np.sqrt(square)).astype(part.dtype)
 
 
-def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 400,
-                  most_languages: int = 200) -> ByteNetwork | None:
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _MAYBE_LETTER.finditer(text))
+
+
+def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 400) -> ByteNetwork | None:
     """Train on one window of up to ``most_texts`` texts for each language.
 
     The texts are drawn at random, with a fixed seed, from those that have letters and a label.
-    The most frequent languages are learned; None if there is no such text.
+    All labelled languages are learned; None if there is no such text.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-              .limit(most_languages).collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return None
     languages = sorted(counts)
     # Each row is drawn so that a few times the texts needed are left, however large the language.
-    share = F.create_map(*(F.lit(y) for x, n in counts.items() for y in (x, min(1.0, 4 * most_texts / n))))
+    large = {x: 4 * most_texts / n for x, n in counts.items() if n > 4 * most_texts}
+    share = F.coalesce(F.element_at(F.create_map(*(F.lit(y) for pair in large.items() for y in pair)), F.col("lang"))
+                       if large else F.lit(None), F.lit(1.0))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    windows = (known.withColumn("order", F.rand(7)).filter(F.col("order") < F.element_at(share, F.col("lang")))
+    windows = (known.withColumn("order", F.rand(7)).filter(F.col("order") < share)
                .select("lang", "order", F.substr("text", start, F.lit(WINDOW)).alias("text")))
     first = Window.partitionBy("lang").orderBy("order", "text")
     rows = (windows.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= most_texts)
@@ -139,7 +144,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text_col: str =
 
     def identify():
         def languages(texts: pa.Array) -> pa.Array:
-            letters = [network is not None and bool(_LETTER.search(x or "")) for x in texts.to_pylist()]
+            letters = [network is not None and has_letter(x or "") for x in texts.to_pylist()]
             if not any(letters):
                 return pa.array([{"lang": "und", "score": 0.0}] * len(letters), kind)
             chances = network.languages_of(texts)
