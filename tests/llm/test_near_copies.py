@@ -60,6 +60,25 @@ def test_links_and_classes_match_all_pairs(spark, monkeypatch, block):
     assert sorted(r.class_id for r in got if r["first"]) == sorted({r.class_id for r in got})
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    compare = module._compare
+
+    def counted(width, similarity):
+        inner = compare(width, similarity)
+
+        def run(group):
+            sizes.add(len(group))
+            return inner(group)
+        return run
+
+    monkeypatch.setattr(module, "_compare", counted)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text)] * 300 + [(2, text)] * 20 + [(3, text + " more")], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.n_links) for r in near_copies(docs).collect()} == {(1, 1, 320), (2, 1, 320), (3, 1, 320)}
+    assert sizes.value == 2
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -167,8 +167,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _verified(text: DataFrame, nodes: DataFrame, candidates: DataFrame, width: int, similarity: float) -> DataFrame:
     """Compare the candidates of each component on their full shingle sets."""
-    members = stored(nodes.join(candidates, "node").select("node", "copies", "label", "least.id", "least.text_key",
-                                                           "least.bytes"), "near-members")
+    members = stored(nodes.join(candidates, "node").select("node", "copies", "label", "least.text_key", "least.bytes"),
+                     "near-members")
     sizes = members.groupBy("label").agg(F.count("*").alias("n"), F.sum("bytes").alias("total"))
     total = members.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     packs = math.ceil(max(total[0] / BLOCK_TEXTS, total[1] / BLOCK_BYTES, 1))
@@ -178,10 +178,11 @@ def _verified(text: DataFrame, nodes: DataFrame, candidates: DataFrame, width: i
               .withColumn("pack", F.when(F.col("blocks") > 1, F.xxhash64("label"))
                           .otherwise(F.pmod(F.xxhash64("label"), F.lit(packs))))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .drop("label", "n", "total", "bytes"))
-    texts = text.select("text", F.col("text_key").alias("key"), F.col("id").alias("text_id"))
+              .drop("label", "n", "total"))
+    # Rows of the same text give one text for their node.
+    texts = text.groupBy("text_key", "bytes").agg(F.first("text").alias("text"))
     # The candidates grow with the corpus, so they are never broadcast.
-    found = texts.join(placed.hint("merge"), (F.col("key") == F.col("text_key")) & F.col("text_id").eqNullSafe(F.col("id")))
+    found = texts.join(placed.hint("merge"), ["text_key", "bytes"])
     spread = found.select("node", "copies", "text", "pack", "block",
                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
     spread = spread.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
