@@ -35,6 +35,25 @@ def test_names_do_not_drop_the_article():
         assert Page(source).text() == "Long text", source
 
 
+def test_forms_and_teasers_do_not_hide_the_article():
+    story = "<p>A long story about a river.</p><p>It ends at the sea.</p>"
+    want = "A long story about a river.\nIt ends at the sea."
+    for source in (f"<form method=post><div>{story}</div></form>",
+                   f"<form><div class=menu>Home</div><article>{story}</article></form>",
+                   f"<form><input name=q><p>Sign up</p></form><article>{story}</article>",
+                   f"<article>{story.replace('<p>It', '<div class=search-tips>It').replace('sea.</p>', 'sea.</div>')}</article>",
+                   f"<article>{story}<div class=search>Search</div><div class=related-posts>More</div></article>"):
+        assert Page(source).text() == want, source
+    assert Page(f"<div>{story}<article>Teaser</article></div>").text() == want + "\nTeaser"
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<div>Our kitchen</div><article><h2>Ingredients</h2><p>{} eggs</p></article>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(i)) for i in range(4)],
+                                  "page_id long, url string, html string")
+    assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == [f"Ingredients\n{i} eggs" for i in range(4)]
+
+
 def test_text_on_most_pages_of_a_site_goes_and_shared_articles_stay(spark):
     page = "<div><div>Welcome to our site</div><div><p>{}</p></div></div>"
     rows = [(i, f"http://a.example/{i}", page.format(f"text {i if i > 8 else 'shared'}"), "x") for i in range(20)]

@@ -3,10 +3,11 @@
 Every block element of a page is known by the hash of its source, so equal subtrees have
 equal hashes.  Spark counts on how many pages of a host each occurs; pages with the same
 text count once, so copies of an article don't make it look like a template.  A subtree
-on at least half of these pages is part of the site's template and goes.  Elements whose
-tag, class, id or role names them as menu, footer, advert, comment and so on go too: the
-text in these can differ on every page.  An article isn't dropped for its name, nor is an
-element around it that holds most of the page's text.
+on at least half of these pages is part of the site's template and goes, unless it lies in
+an article.  Elements whose tag, class, id or role names them as menu, footer, advert,
+comment and so on go too: the text in these can differ on every page.  An article isn't
+dropped for its name, nor is an element around it, or a form around paragraphs, that holds
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ ASIDE = frozenset("aside button footer form head nav select".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice notices popup promo related
 search share sharing sidebar social sponsor sponsored subscribe""".split())
+#: Those that, as part of a longer name in an article, may also tell what its text is about, as in search-tips.
+TOPICS = frozenset("banner footer menu modal nav navigation notice notices popup search sidebar".split())
 #: Beginnings and ends of names that tell what an element has or allows, not what it is, as in no-sidebar and comments-open.
 STATES = ("no-", "has-", "hide-", "with-", "without-"), ("-open", "-closed", "-enabled", "-disabled")
 #: An open element that the start of another one ends, unless one of the last ones lies between them.
@@ -55,9 +58,10 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _aside_words(attributes: str) -> set[str]:
+def _aside_words(attributes: str, in_article: bool) -> set[str]:
     names = " ".join(_NAMES.findall(attributes)).lower().translate(_QUOTES).split()
-    return {w for x in names if not x.startswith(STATES[0]) and not x.endswith(STATES[1]) for w in _WORD.findall(x)} & ASIDE_WORDS
+    return {w for x in names if not x.startswith(STATES[0]) and not x.endswith(STATES[1]) for w in _WORD.findall(x)
+            if w in ASIDE_WORDS and not (in_article and w != x and w in TOPICS)}
 
 
 class Page:
@@ -68,7 +72,7 @@ class Page:
         self.elements: list[list] = [["", -1, 0, len(source), False]]
         #: (element, text), with None between blocks.
         self.pieces: list[tuple[int, str | None]] = []
-        #: Elements that are asides for their names, with these words, and those of them around an article.
+        #: Forms and elements that are asides for their names, with these words, and those of them around an article.
         self._named: dict[int, set[str]] = {}
         self._around: set[int] = set()
         self._open, at = [0], 0
@@ -122,11 +126,16 @@ class Page:
                 self.pieces.append((self._open[-1], " "))
             if tag not in EMPTY:
                 aside = tag in ASIDE
+                if tag == "form":
+                    self._named[len(self.elements)] = set()
+                elif tag == "p":
+                    self._around.update(e for e in self._open if self.elements[e][0] == "form")
                 if tag in ("article", "main"):
                     # Comments are often articles of their own.
                     self._around.update(e for e in self._open if e in self._named and
                                         (tag == "main" or self._named[e].isdisjoint(("comment", "comments"))))
-                elif not aside and tag not in ("html", "body") and "=" in found[3] and (words := _aside_words(found[3])):
+                elif not aside and tag not in ("html", "body") and "=" in found[3] and (words := _aside_words(
+                        found[3], any(self.elements[e][0] in ("article", "main") for e in self._open))):
                     self._named[len(self.elements)] = words
                     aside = True
                 self.elements.append([tag, self._open[-1], found.start(), len(self.source), aside])
@@ -140,15 +149,24 @@ class Page:
         return [_hash(self.source[a:b]) if tag in BLOCKS else 0 for tag, _, a, b, _ in self.elements]
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The text outside template elements and asides; only that of articles, if the page has any."""
+        """The text outside template elements and asides.
+
+        It is only that of articles, unless more text lies in paragraphs outside them, as around a teaser.
+        """
         hashes = self.hashes() if template else [0] * len(self.elements)
-        gone, article = [], []
+        gone, article, paragraph = [], [], []
         for (tag, parent, _, _, aside), own in zip(self.elements, hashes):
             inside = parent >= 0 and article[parent]
-            gone.append(aside or own in template or (parent >= 0 and gone[parent]) or (tag == "header" and not inside))
             article.append(inside or tag in ("article", "main"))
+            gone.append(aside or (own in template and not article[-1]) or (parent >= 0 and gone[parent])
+                        or (tag == "header" and not inside))
+            paragraph.append(tag == "p" or (parent >= 0 and paragraph[parent]))
         kept = [(e, x) for e, x in self.pieces if not gone[e] or x is None]
-        if any(article[e] and x and x.strip() for e, x in kept):
+        sizes = [0, 0]
+        for e, x in kept:
+            if x and (article[e] or paragraph[e]):
+                sizes[article[e]] += len(x.strip())
+        if sizes[True] and sizes[True] >= sizes[False]:
             kept = [(e, x) for e, x in kept if article[e] or x is None]
         blocks = "".join("\0" if x is None else html.unescape(x).replace("\0", " ") for _, x in kept).split("\0")
         return "\n".join(filter(None, (" ".join(x.split()) for x in blocks)))
