@@ -12,8 +12,8 @@ import os
 import pytest
 from conftest import assert_same_rows
 
-from tidemark.jobs import (click_windows, funnels, ingest, lateness, marks_logins, running, sensors, sinks,
-                           sql_jobs, streams, transforms, udfs, window_process, words)
+from tidemark.jobs import (click_windows, feeds, funnels, ingest, lateness, marks_logins, running, security, sensors,
+                           sinks, sql_jobs, streams, transforms, udfs, window_process, words)
 
 JOBS = [
     (click_windows, n) for n in [
@@ -51,7 +51,8 @@ JOBS = [
     (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
     (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
     (funnels, "search_to_item_rate"), (funnels, "page_engagement_report"),
-    (sensors, "topic_delivery_audit"), (streams, "live_traffic_board"),
+    (sensors, "topic_delivery_audit"), (streams, "live_traffic_board"), (security, "account_takeover_alerts"),
+    (feeds, "feed_reconciliation"), (feeds, "click_warehouse_load"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]
@@ -78,13 +79,14 @@ def odd(data_root):
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_job_matches_sql(spark, odd, module, name):
-    df = getattr(module, name)(spark, odd)
+    # A table can be one file, also where its path is a URI.
+    df = getattr(module, name)(spark, f"file://{odd}")
     assert_same_rows(df, odd, getattr(module, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
 def test_stream_job_matches_sql(spark, odd, job, sql):
-    assert_same_rows(job(spark, odd), odd, sql)
+    assert_same_rows(job(spark, f"file://{odd}"), odd, sql)
 
 
 def test_missing_offsets_are_listed_for_replay(spark, odd, tmp_path):

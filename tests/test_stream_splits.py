@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tidemark.functions.parse import int_text_as
-from tidemark.jobs import click_windows, lateness, marks_logins, running, sensors, streams, transforms, words
+from tidemark.jobs import click_windows, feeds, lateness, marks_logins, running, security, sensors, streams, transforms, words
 from tidemark.sources.tables import read_clicks, read_word_lines
+from tidemark.streaming.groups import newest_groups
 
 
 def _split(df, order_col, parts, folder, name):
@@ -204,6 +205,9 @@ def test_timer_driven_reports_match_the_batch_form(spark, data_root):
     ("keyed_marks", "seq", streams.window_join_stream, marks_logins.window_join),
     ("keyed_marks", "seq", streams.history_join_stream, marks_logins.history_join),
     ("login_events", "seq", streams.login_fail_triples_stream, marks_logins.login_fail_triples),
+    ("click_events", "ingest_ts", streams.running_count_stream, running.running_count),
+    ("click_events", "ingest_ts", streams.rolling_max_stream, running.rolling_max),
+    ("word_lines", "line_id", streams.word_count_running_stream, words.word_count_running),
     ("sensor_messages", "kafka_ts", streams.sensor_latest_upsert_stream, sensors.sensor_latest_upsert)])
 def test_rows_that_come_in_reverse_order_all_count(spark, data_root, tmp_path, table, order, stream, batch):
     source = os.path.join(data_root, "sf0.001")
@@ -244,3 +248,61 @@ def test_a_table_of_another_owner_is_left_alone(spark, data_root):
 def test_numbers_with_a_trailing_line_break_are_rejected(spark):
     texts = spark.createDataFrame([("7\r",), ("7\n",), ("-7",)], "x string")
     assert [r[0] for r in texts.select(int_text_as("x", "int")).collect()] == [None, None, -7]
+
+
+@pytest.mark.parametrize("table, job, sql", [
+    ("login_events", security.account_takeover_alerts, security.ACCOUNT_TAKEOVER_ALERTS_SQL),
+    ("keyed_marks", feeds.feed_reconciliation, feeds.FEED_RECONCILIATION_SQL)])
+def test_files_in_any_order_give_the_same_result(spark, data_root, tmp_path, table, job, sql):
+    source = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+    folder = tmp_path / "data" / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    # By a hash, so that each file has rows of all hours and users.
+    files = _split(rows.withColumn("__t", F.pmod(F.hash("seq"), F.lit(1000)).cast("double")), "__t", 4, str(tmp_path), "stage")
+    for some in (files[2:], files[:2]):
+        _publish([(src, str(folder / os.path.basename(dst))) for src, dst in some])
+        got = job(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"), files_per_trigger=1)
+    assert_same_rows(got, source, sql)
+
+
+def test_alerts_are_raised_and_withdrawn_while_the_stream_goes_on(spark, tmp_path):
+    # Made-up attempts: a run over an hour's end, then an earlier attempt that breaks it, and one that makes another.
+    hour = 3_600_000
+    parts = [[(1, "a", "x", "fail", hour - 2), (2, "a", "y", "fail", hour - 1), (3, "a", "x", "fail", hour), (4, "a", None, "success", 9 * hour),
+              (5, "b", "x", "fail", 1), (6, "b", "x", "fail", 3), (7, "b", "z", "success", 4), (8, "c", "x", "fail", 1)],
+             [(9, "a", "x", "logout", hour - 1), (10, "b", None, "fail", 2)]]
+    alerts = [[("a", 4, 9 * hour, None, 3, hour - 2, 2)], [("b", 7, 4, "z", 3, 1, 1)]]
+    for part, expected in zip(parts, alerts):
+        (spark.createDataFrame(part, "seq long, user_id string, ip_address string, event_type string, timestamp long").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "data" / "login_events.parquet")))
+        got = security.account_takeover_alerts(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"))
+        assert _rows(got) == expected
+
+
+def test_loading_deliveries_again_changes_nothing(spark, data_root, tmp_path):
+    source, state = os.path.join(data_root, "odd"), str(tmp_path / "state")
+    feeds.click_warehouse_load(spark, source, state_dir=state)
+    again = {}
+    for table in ("click_events", "click_lines"):
+        rows = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+        rows.where("seq % 3 = 0").repartition(3).write.parquet(str(tmp_path / "data" / f"{table}.parquet"))
+        again[table] = rows.select("seq").distinct().count()
+    got = feeds.click_warehouse_load(spark, str(tmp_path / "data"), state_dir=state, files_per_trigger=2)
+    assert_same_rows(got, source, feeds.CLICK_WAREHOUSE_LOAD_SQL)
+    rejects = newest_groups(spark, f"{state}/rejects", "rejected string, raw string").where("raw IS NOT NULL")
+    assert rejects.count() == rejects.distinct().count() > 0
+    assert got.agg(F.sum("deliveries")).first()[0] + rejects.count() == sum(again.values())
+
+
+def test_a_lost_mark_is_on_the_alert_table_until_it_comes(spark, tmp_path):
+    state = str(tmp_path / "state")
+    for part in ([(1, "feed_a", "k", 59_000), (2, "feed_a", None, 1), (3, "other", "k", 59_000)], [(4, "feed_b", "k", 61_000)]):
+        (spark.createDataFrame(part, "seq long, origin string, key string, timestamp long").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "data" / "keyed_marks.parquet")))
+        got = _rows(feeds.feed_reconciliation(spark, str(tmp_path / "data"), state_dir=state).fillna(-1).fillna(""))
+        lost = [r.seq for r in newest_groups(spark, f"{state}/alerts", "seq bigint").orderBy("seq").collect()]
+        if len(got) == 2:
+            assert lost == [1, 2]
+    assert got == [(1, "feed_a", "k", 59_000, 4, 2_000), (2, "feed_a", "", 1, -1, -1), (4, "feed_b", "k", 61_000, 1, -2_000)]
+    assert lost == [2]

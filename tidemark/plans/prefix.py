@@ -189,3 +189,26 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: str,
         *[combine(a, F.col(f"__p_{a.name}"), F.col(f"__w_{a.name}"), F.col("__pn"),
                    F.col("__wn")).alias(a.name) for a in accs],
     )
+
+
+def within_chunks(data: DataFrame, keys: list[str], order: list[str], chunk: str, accs: list[Acc]) -> DataFrame:
+    """The first half of :func:`running`, for results that are stored chunk by chunk.
+
+    Adds to each row the accumulators over its chunk so far, their number of rows (``__n``) and
+    whether it is the chunk's last row (``__last``).
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    here = w.rowsBetween(UNBOUNDED, 0)
+    return data.select("*", F.count(F.lit(1)).over(here).alias("__n"), F.lead(F.lit(1)).over(w).isNull().alias("__last"),
+                       *[_within(a, here).alias(a.name) for a in accs])
+
+
+def across_chunks(rows: DataFrame, keys: list[str], chunk: str, accs: list[Acc]) -> DataFrame:
+    """The second half of :func:`running`: combine each row with all earlier chunks of its key."""
+    part, earlier = [*keys, chunk], Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
+    prior = rows.where("__last").select(*part, F.sum("__n").over(earlier).alias("__pn"),
+                                        *[_prior(a, F.col(a.name), earlier).alias(f"__p_{a.name}") for a in accs])
+    names = {a.name: a for a in accs}
+    return rows.join(prior, part, "left").select(*[
+        combine(names[c], F.col(f"__p_{c}"), F.col(c), F.col("__pn"), F.col("__n")).alias(c) if c in names else F.col(c)
+        for c in rows.columns if c not in ("__n", "__last")])

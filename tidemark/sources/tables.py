@@ -7,8 +7,6 @@ same schema serves ``spark.read`` and ``spark.readStream``.  Each table lives in
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -86,9 +84,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, on whatever storage it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(at) and store.getFileStatus(at).isFile()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -103,7 +103,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_local_file(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 

@@ -1,6 +1,7 @@
 """Streams that carry a small keyed table from one micro-batch to the next.
 
-Each micro-batch with rows reads the keyed table left by the latest earlier
+Running values are kept in chunks of their order, see :func:`running_stream`.  For the newest
+row of each key, each micro-batch with rows reads the keyed table left by the latest earlier
 batch, combines it with its own rows, writes its output and writes the next
 version of the table, all under paths keyed by batch id (empty batches write
 nothing).  A batch replayed after a failure reads the same previous version
@@ -17,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.prefix import Acc, combine, running, total_of
+from tidemark.plans.prefix import Acc, across_chunks, within_chunks
+from tidemark.streaming.groups import GROUP, keep_groups, newest_groups
 from tidemark.streaming.runner import drain, has_data, overwrite_partitions, start
 
 
@@ -38,54 +40,28 @@ def _tag(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def running_stream(stream: DataFrame, keys: list[str], order: list[str], chunk: Column,
-                   accs: list[Acc], folder: str, dedupe_on: list[str] | None = None,
-                   available_now: bool = True):
-    """Start a stream adding running accumulators per key to every row, across batches.
+def running_stream(stream: DataFrame, keys: list[str], order: list[str], chunk: Column, chunks_per_span: int,
+                   accs: list[Acc], folder: str, available_now: bool = True):
+    """Start a stream adding running accumulators per key to every row, for any order of arrival.
 
-    Within a batch the running values come from the chunked running plan over
-    the batch (hot keys stay spread over tasks); the carried table holds each
-    key's accumulators over all earlier batches and is combined in front of
-    them.  Rows must arrive in ``order`` across batches (later batches hold
-    later rows).  Output rows go to ``folder/rows``; the carried
-    accumulators to ``folder/totals``.
+    The order is cut into chunks, and a batch computes only the chunks again that it touches
+    (those of a key and ``chunks_per_span`` neighbours together).  :func:`read_running` combines
+    them, so a row that comes late raises the values of all later rows without rewriting them.
     """
-    spark = stream.sparkSession
-    rows_path, totals_path = f"{folder}/rows", f"{folder}/totals"
-    order_struct = F.struct(*[F.col(c) for c in order])
+    rows = stream.withColumn("__chunk", chunk)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        data = batch.withColumn("__chunk", chunk)
-        if dedupe_on:
-            data = data.dropDuplicates(dedupe_on)
-        data = data.persist()
-        try:
-            within = running(data, keys, order, "__chunk", accs).drop("__chunk")
-            here = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                           *[total_of(a, order_struct).alias(a.name) for a in accs])
-            before = previous_version(spark, totals_path, batch_id)
-            if before is None:
-                out, totals = within, here
-            else:
-                b = before.select(*keys, F.col("__n").alias("__bn"),
-                                  *[F.col(a.name).alias(f"__b_{a.name}") for a in accs])
-                out = within.join(b, keys, "left").select(
-                    *[c for c in within.columns if c not in {a.name for a in accs}],
-                    *[combine(a, F.col(f"__b_{a.name}"), F.col(a.name), F.col("__bn"), F.lit(1)).alias(a.name)
-                      for a in accs])
-                joined = here.join(b, keys, "full")
-                totals = joined.select(
-                    *keys, (F.coalesce("__n", F.lit(0)) + F.coalesce("__bn", F.lit(0))).alias("__n"),
-                    *[combine(a, F.col(f"__b_{a.name}"), F.col(a.name), F.col("__bn"),
-                              F.coalesce("__n", F.lit(0))).alias(a.name) for a in accs])
-            overwrite_partitions(_tag(out, batch_id), rows_path, ["batch_id"])
-            overwrite_partitions(_tag(totals, batch_id), totals_path, ["batch_id"])
-        finally:
-            data.unpersist()
+    def values(some: DataFrame) -> DataFrame:
+        return within_chunks(some, [*keys, *GROUP], order, "__chunk", accs)
+
+    return keep_groups(rows, keys, F.floor(F.col("__chunk") / chunks_per_span).cast("bigint"), values, folder,
+                       available_now=available_now)
 
-    return start(stream.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
+
+def read_running(spark: SparkSession, folder: str, keys: list[str], accs: list[Acc], schema: str) -> DataFrame:
+    """Every row with its running values so far; ``schema`` names its columns."""
+    columns = [x.split()[0] for x in schema.split(", ")]
+    rows = newest_groups(spark, f"{folder}/groups", f"{schema}, __chunk bigint, __n bigint, __last boolean")
+    return across_chunks(rows, keys, "__chunk", accs).select(*columns)
 
 
 def upsert_newest_stream(stream: DataFrame, key: str, rank: Column, values: list[str],
@@ -125,13 +101,6 @@ def upsert_newest_stream(stream: DataFrame, key: str, rank: Column, values: list
     return start(stream.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
 
-def read_rows(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    path = f"{folder}/rows"
-    if not has_data(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
-
-
 def read_newest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The latest version of an upserted table."""
     table = f"{folder}/table"
