@@ -156,7 +156,8 @@ def test_default_runs_can_be_resumed(spark, data_root, tmp_path, table, order, s
     assert _rows(got.fillna(-1)) == _rows(batch(spark, source).fillna(-1))
 
 
-def test_keyed_state_counts_marks_over_several_batches(spark, data_root, tmp_path):
+@pytest.mark.parametrize("delay", ["4 hours", "1 second"])
+def test_keyed_state_counts_marks_over_several_batches(spark, data_root, tmp_path, delay):
     source = os.path.join(data_root, "odd")
     marks = spark.read.parquet(os.path.join(source, "keyed_marks.parquet"))
     folder = tmp_path / "data" / "keyed_marks.parquet"
@@ -164,7 +165,7 @@ def test_keyed_state_counts_marks_over_several_batches(spark, data_root, tmp_pat
     files = [(src, str(folder / os.path.basename(dst))) for src, dst in _split(marks, "seq", 3, str(tmp_path), "stage")]
     for some in (files[:2], files[2:]):
         _publish(some)
-        got = streams.udf_keyed_process(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"),
+        got = streams.udf_keyed_process(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"), delay=delay,
                                         files_per_trigger=1)
     left = F.coalesce(F.col("origin") == "feed_a", F.lit(False)).cast("int")
     expected = (marks.dropDuplicates(["seq"]).where("key IS NOT NULL AND timestamp IS NOT NULL")

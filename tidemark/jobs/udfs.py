@@ -4,7 +4,7 @@ function over whole windows.
 
 The caller's pieces are the small classes and functions at the top of each
 job; the plumbing that runs them at scale is in :mod:`tidemark.functions.udf`.
-Vectorised (Arrow) UDFs are used throughout; no row-at-a-time Python UDF.
+They run on Arrow batches, except for the table function, which Spark calls row by row.
 """
 
 from __future__ import annotations
@@ -174,10 +174,9 @@ GROUP BY "user"
 
 
 def distinct_urls(key: tuple, rows: list) -> tuple:
-    """Window function: from a window's key and its clicks, given as ``(url, n)``
-    pairs (each distinct URL with its number of clicks), the click count and the
-    distinct URLs sorted by code point."""
-    return sum(n for _, n in rows), sorted(u for u, _ in rows)
+    """Window function: from a window's key and its clicks, given as dicts with seq, url
+    and timestamp, the click count and the distinct URLs sorted by code point."""
+    return len(rows), sorted({r["url"] for r in rows})
 
 
 WINDOW_RESULT = StructType([StructField("clicks", LongType()), StructField("urls", ArrayType(StringType()))])
@@ -187,8 +186,7 @@ def apply_to_windows(fn):
     """A vectorised UDF that calls ``fn(key, rows)`` once per gathered window."""
     @pandas_udf(WINDOW_RESULT)
     def run(users: pd.Series, starts: pd.Series, ends: pd.Series, rows: pd.Series) -> pd.DataFrame:
-        out = [fn((u, s, e), [(r["url"], int(r["n"])) for r in rs])
-               for u, s, e, rs in zip(users, starts, ends, rows)]
+        out = [fn((u, s, e), list(rs)) for u, s, e, rs in zip(users, starts, ends, rows)]
         return pd.DataFrame(out, columns=["clicks", "urls"])
     return run
 
@@ -196,17 +194,14 @@ def apply_to_windows(fn):
 def udf_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """Per user and 10 s window, a caller's function over the window's rows: distinct URLs.
 
-    A window's clicks are first reduced on the JVM side to its distinct URLs
-    with their click counts (a partial aggregate before the shuffle), then
-    gathered per (user, window) and handed to the function in Arrow batches
-    of whole windows.  A hot user's window therefore carries one entry per
-    distinct URL, not one per click.
+    A window's clicks are gathered per (user, window) and handed to the function
+    in Arrow batches of whole windows, so one user's clicks of 10 s must fit into
+    a task's memory.
     """
     c = clicks(spark, data_dir, ["user", "url", "timestamp"], ["user", "url", "timestamp"])
     w = assign_tumbling(c, "timestamp", size_ms)
-    per_url = w.groupBy("user", "window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("n"))
-    g = per_url.groupBy("user", "window_start", "window_end").agg(
-        F.collect_list(F.struct("url", "n")).alias("__rows"))
+    g = w.groupBy("user", "window_start", "window_end").agg(
+        F.collect_list(F.struct("seq", "url", "timestamp")).alias("__rows"))
     r = apply_to_windows(distinct_urls)("user", "window_start", "window_end", "__rows")
     return g.select("user", "window_start", "window_end", r.alias("__r")) \
         .select("user", "window_start", "window_end", "__r.clicks", "__r.urls")
