@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.functions import udf as runner
-from tidemark.jobs import lateness, running
-from tidemark.sinks.stores import StoreClient, write_partitions
+from tidemark.jobs import lateness, running, sinks, streams
+from tidemark.jobs.sql_jobs import job_config
+from tidemark.sinks.stores import StoreClient, append_absent, write_partitions
+from tidemark.sources.topics import kafka_options
+from tidemark.streaming import incremental
 
 
 def test_write_partitions_batches_retries_and_one_client_per_partition(spark, tmp_path):
@@ -87,3 +91,65 @@ def test_last_running_value_equals_grouped_aggregate_for_any_partition_count(spa
             assert {r.user: r.n for r in last.collect()} == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_failed_write_is_repeated_without_repeating_rows(spark, tmp_path):
+    table, attempts = str(tmp_path / "table"), []
+
+    def append(rows):
+        attempts.append(rows.count())
+        if len(attempts) == 1:  # a made-up failure after half of the rows
+            rows.where("seq < 50").write.mode("append").parquet(table)
+            raise ConnectionError("made-up failure")
+        rows.write.mode("append").parquet(table)
+
+    batch = spark.range(100).withColumnRenamed("id", "seq")
+    spark.createDataFrame([], "seq long").write.parquet(table)
+    for _ in range(2):  # the second time as a replayed batch
+        append_absent(batch, "seq", lambda: spark.read.schema("seq long").parquet(table), append, backoff_s=0)
+    assert attempts == [100, 50, 0]
+    assert sorted(r.seq for r in spark.read.parquet(table).collect()) == list(range(100))
+
+
+def test_every_batch_writes_its_users_to_the_store(spark, tmp_path):
+    class Recorder(StoreClient):
+        def __init__(self, folder):
+            self.path = os.path.join(folder, f"{time.time_ns()}-{os.getpid()}")
+
+        def write(self, rows):
+            with open(self.path, "a", encoding="utf-8") as f:
+                f.writelines(f"{r['field']}={r['value']}\n" for r in rows)
+
+    store, state = tmp_path / "store", str(tmp_path / "state")
+    store.mkdir()
+    expected = [["lark=/b", "wren=/a"], ["wren=/a"]]
+    # Made-up clicks; the second file has an earlier click of a known user.
+    for part, fields in zip(([(2, 20, "wren", "/a"), (3, 30, "lark", "/b")], [(1, 10, "wren", "/old")]), expected):
+        (spark.createDataFrame(part, "seq long, at long, user string, url string")
+         .select("seq", F.timestamp_seconds("at").alias("ingest_ts"), "user", "url", F.col("at").alias("timestamp")).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "data" / "click_events.parquet")))
+        known = set(os.listdir(store))
+        got = streams.latest_url_per_user_stream(spark, str(tmp_path / "data"), state, lambda: Recorder(str(store)))
+        new = set(os.listdir(store)) - known
+        assert sorted(x for name in new for x in (store / name).read_text().splitlines()) == fields
+        assert sorted(tuple(r) for r in got.collect()) == [("lark", "/b"), ("wren", "/a")]
+
+
+def test_changes_are_merged_now_and_then(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    source = os.path.join(data_root, "odd")
+    clicks = spark.read.parquet(os.path.join(source, "click_events.parquet"))
+    clicks.repartition(5).write.parquet(str(tmp_path / "data" / "click_events.parquet"))
+    got = streams.latest_url_per_user_stream(spark, str(tmp_path / "data"), str(tmp_path / "state"), files_per_trigger=1)
+    assert len(os.listdir(tmp_path / "state" / "merged")) == 2
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sinks.latest_url_per_user(spark, source).collect()))
+
+
+def test_topic_readers_take_brokers_group_and_offset_from_the_configuration():
+    conf = job_config("multi_topic_streams")
+    assert [kafka_options(r, conf["clusters"]) for r in conf["readers"]] == [
+        {"kafka.bootstrap.servers": "primary-broker:9092", "subscribe": "sensor.readings", "kafka.group.id": "multi-topic",
+         "startingOffsets": "latest"},
+        {"kafka.bootstrap.servers": "secondary-broker:9092", "subscribe": "sensor.readings.b", "kafka.group.id": "multi-topic",
+         "startingOffsets": "latest"}]
+    assert kafka_options({"alias": "a", "topic": "t", "group": "g"}, {"a": {"bootstrap": "b:1"}})["startingOffsets"] == "latest"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import parse_sensor_value
 from tidemark.session import configure, job_folder
 from tidemark.sources.tables import stream_table
-from tidemark.sources.topics import COORDINATES, recorded_topic, recorded_topic_stream
+from tidemark.sources.topics import COORDINATES, configured_topic, recorded_topic, recorded_topic_stream
 from tidemark.sinks.catalog import OWN, release_name
 from tidemark.streaming.runner import drain, has_data, overwrite_partitions, start
 
@@ -156,13 +156,12 @@ FROM f WHERE len(a) >= 3 AND regexp_full_match(a[2], '[+-]?[0-9]+') AND regexp_f
 """
 
 
-def multi_topic_streams(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+def multi_topic_streams(spark: SparkSession, data_dir: str | None, state_dir: str | None = None,
                         job: str = "multi_topic_streams") -> DataFrame:
     """One stream per configured (cluster alias, topic) reader, each to its own table.
 
-    On live brokers each reader would be :func:`tidemark.sources.topics.kafka_stream`
-    with the cluster's bootstrap servers and ``startingOffsets`` from the
-    configuration; here the recorded topic log is replayed from its start.
+    Brokers, topic, group and starting offset come from the configuration.  With a
+    ``data_dir`` its recorded topic log is replayed from the start instead.
     Returns both tables' records: cluster, topic, kafka_partition, kafka_offset, value.
     """
     spark = configure(spark)
@@ -171,8 +170,7 @@ def multi_topic_streams(spark: SparkSession, data_dir: str, state_dir: str | Non
     queries, paths = [], []
     for reader in conf["readers"]:
         name = f"{reader['alias']}__{reader['topic']}"
-        stream = recorded_topic_stream(spark, data_dir, reader["alias"], reader["topic"]) \
-            .select(*COORDINATES, "value")
+        stream = configured_topic(spark, reader, conf["clusters"], data_dir).select(*COORDINATES, "value")
         path = f"{folder}/{name}"
         writer = stream.writeStream.format("parquet").option("path", path)
         queries.append(start(writer, f"{folder}/checkpoint_{name}"))

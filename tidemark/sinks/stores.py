@@ -21,6 +21,7 @@ import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger("tidemark.sinks")
 
@@ -125,24 +126,43 @@ class WideColumnClient(StoreClient):
         self.conn.close()
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-               batch_size: int = 1000, retries: int = 5) -> None:
-    """Append ``df`` to a SQL table with Spark's JDBC writer in batches of ``batch_size``.
+def append_absent(df: DataFrame, key: str, present: Callable[[], DataFrame], append: Callable[[DataFrame], None],
+                  retries: int = 5, backoff_s: float = 0.2) -> None:
+    """Append the rows whose ``key`` isn't at the destination yet, and try again if that fails.
 
-    Values are bound as statement parameters by the driver, never spliced into
-    SQL text.  The whole write is retried up to ``retries`` times.
+    ``present()`` reads the keys that the destination has.  A failed attempt may have written
+    some of its rows; these aren't written again.
     """
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(batch_size))
     for attempt in range(retries + 1):
         try:
-            df.write.mode("append").jdbc(url, table, properties=props)
+            append(df.join(present(), key, "left_anti"))
             return
         except Exception:
             if attempt == retries:
                 raise
-            log.warning("JDBC write to %s failed, retry %d", table, attempt + 1)
-            time.sleep(0.2 * (attempt + 1))
+            log.warning("write failed, retry %d", attempt + 1)
+            time.sleep(backoff_s * (attempt + 1))
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, key: str = "seq", properties: dict | None = None,
+               batch_size: int = 1000, retries: int = 5) -> None:
+    """Append ``df`` to a SQL table with Spark's JDBC writer, each whole-number ``key`` once.
+
+    Statements have at most ``batch_size`` rows.  Values are bound as statement parameters by the
+    driver, never spliced into SQL text.  Neither a retry nor a replayed batch repeats a row.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return
+
+    def append(rows: DataFrame) -> None:
+        rows.write.mode("append").jdbc(url, table, properties=props)
+
+    append(df.limit(0))  # creates a missing table
+    known = f"(SELECT {key} FROM {table} WHERE {key} BETWEEN {int(low)} AND {int(high)}) known"
+    append_absent(df, key, lambda: df.sparkSession.read.jdbc(url, known, properties=props), append, retries)
 
 
 def write_kafka(df: DataFrame, bootstrap: str, topic: str) -> None:

@@ -16,26 +16,38 @@ from tidemark.sources.tables import read_sensor_messages, stream_table
 COORDINATES = ["cluster", "topic", "kafka_partition", "kafka_offset"]
 
 
-def kafka_stream(spark: SparkSession, bootstrap: str, topic: str, group: str,
-                 starting_offsets: str = "latest", alias: str | None = None) -> DataFrame:
+def kafka_stream(spark: SparkSession, options: dict[str, str], alias: str) -> DataFrame:
     """Message values of a topic on a live cluster as text, with their coordinates.
 
-    ``starting_offsets`` applies only to a query without a checkpoint; a
-    restarted query resumes from the offsets in its checkpoint.  Needs Spark's
-    Kafka connector on the classpath.
+    ``options`` are those of :func:`kafka_options`.  ``startingOffsets`` applies only to a query
+    without a checkpoint; a restarted query resumes from the offsets in its checkpoint.  Needs
+    Spark's Kafka connector on the classpath.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap)
-           .option("subscribe", topic)
-           .option("kafka.group.id", group)
-           .option("startingOffsets", starting_offsets)
-           .load())
-    return raw.select(F.lit(alias or bootstrap).alias("cluster"), "topic",
+    raw = spark.readStream.format("kafka").options(**options).load()
+    return raw.select(F.lit(alias).alias("cluster"), "topic",
                       F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
                       F.col("timestamp").alias("kafka_ts"), F.col("key").cast("string").alias("msg_key"),
                       F.col("value").cast("string").alias("value"))
 
 
+def kafka_options(reader: dict, clusters: dict) -> dict[str, str]:
+    """The options of Spark's Kafka source for a configured reader.
+
+    ``reader`` names a cluster ``alias``, a ``topic``, a consumer ``group`` and, if it isn't the
+    latest, where to start without a checkpoint (``starting_offsets``); ``clusters`` has the
+    brokers of each alias.
+    """
+    return {"kafka.bootstrap.servers": clusters[reader["alias"]]["bootstrap"], "subscribe": reader["topic"],
+            "kafka.group.id": reader["group"], "startingOffsets": reader.get("starting_offsets", "latest")}
+
+
+def configured_topic(spark: SparkSession, reader: dict, clusters: dict, data_dir: str | None) -> DataFrame:
+    """A configured reader as a stream: of the recorded log in ``data_dir``, from its start, or of live brokers."""
+    if data_dir is not None:
+        return recorded_topic_stream(spark, data_dir, reader["alias"], reader["topic"])
+    return kafka_stream(spark, kafka_options(reader, clusters), reader["alias"])
+
+
 def recorded_topic(spark: SparkSession, data_dir: str, cluster: str | None = None,
                    topic: str | None = None) -> DataFrame:
     """Distinct records of a recorded topic log (batch), optionally one cluster and topic."""

@@ -1,20 +1,17 @@
-"""Streams that carry a small keyed table from one micro-batch to the next.
-
-Running values are kept in chunks of their order, see :func:`running_stream`.  For the newest
-row of each key, each micro-batch with rows reads the keyed table left by the latest earlier
-batch, combines it with its own rows, writes its output and writes the next
-version of the table, all under paths keyed by batch id (empty batches write
-nothing).  A batch replayed after a failure reads the same previous version
-and rewrites the same outputs, so results do not depend on failures or on
-how the input is split into batches.
-
-The carried table has one row per key (users, words, sensors), not per
-event, and is written once per batch.  Versions are kept; a retention job
-may drop versions older than the last committed batch.
+"""Streams that keep running values, or the newest row of each key.
+
+Each micro-batch writes only what it changes, under paths keyed by batch id (empty batches
+write nothing), and readers combine the changes.  A batch replayed after a failure rewrites
+the same outputs, so results do not depend on failures or on how the input is split into
+batches.
+
+:func:`previous_version` serves streams that carry a small table from batch to batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,51 +61,69 @@ def read_running(spark: SparkSession, folder: str, keys: list[str], accs: list[A
     return across_chunks(rows, keys, "__chunk", accs).select(*columns)
 
 
+#: After this many batches the changes so far are merged into one table.
+MERGE_EVERY = 50
+
+
+def _newest(changes: DataFrame, key: str, values: list[str], count_col: str | None) -> DataFrame:
+    """Per key, the values of the largest rank and the sum of the counts."""
+    counts = [F.sum(count_col).alias(count_col)] if count_col else []
+    best = F.max_by(F.struct(*values), F.col("__rank")).alias("__b")
+    return changes.groupBy(key).agg(best, F.max("__rank").alias("__rank"), *counts).select(
+        key, *[F.col(f"__b.{v}").alias(v) for v in values], "__rank", *([count_col] if count_col else []))
+
+
+def _changes(spark: SparkSession, folder: str, last: int | None = None) -> DataFrame:
+    """The last merged table and the changes of all batches after it, up to batch ``last``."""
+    table = spark.read.parquet(f"{folder}/table")
+    if last is not None:
+        table = table.where(F.col("batch_id") <= last)
+    if not has_data(f"{folder}/merged"):
+        return table
+    merged = spark.read.parquet(f"{folder}/merged")
+    if last is not None:
+        merged = merged.where(F.col("batch_id") < last)
+    newest = merged.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return table
+    return merged.where(F.col("batch_id") == newest).unionByName(table.where(F.col("batch_id") > newest))
+
+
 def upsert_newest_stream(stream: DataFrame, key: str, rank: Column, values: list[str],
-                         folder: str, count_col: str | None = None, available_now: bool = True):
+                         folder: str, count_col: str | None = None, available_now: bool = True,
+                         changed: Callable[[DataFrame], None] | None = None):
     """Start a stream keeping, per key, the row with the largest ``rank`` seen so far.
 
-    Each batch reduces its rows to one candidate per key (a grouped
-    ``max_by``), merges it with the carried table, and writes the new
-    version under ``folder/table``.  An older row never replaces a newer one,
-    whatever the order of arrival; ``count_col`` counts the rows per key.
+    Each batch reduces its rows to one candidate per key (a grouped ``max_by``) and writes
+    only these under ``folder/table``; :func:`read_newest` picks the newest.  An older row never
+    replaces a newer one, whatever the order of arrival; ``count_col`` counts the rows per key.
+    ``changed`` gets the current rows of the keys in each batch, again if the batch is replayed.
     """
     spark = stream.sparkSession
-    table = f"{folder}/table"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        best = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("__rank"))
-        aggs = [best.alias("__b"), F.max("__rank").alias("__rank")]
+        rows = batch.withColumn("__rank", rank)
         if count_col:
-            aggs.append(F.count(F.lit(1)).alias(count_col))
-        cand = batch.withColumn("__rank", rank).groupBy(key).agg(*aggs) \
-            .select(key, *[F.col(f"__b.{v}").alias(v) for v in values], "__rank",
-                    *([count_col] if count_col else []))
-        before = previous_version(spark, table, batch_id)
-        if before is not None:
-            merged = cand.unionByName(before.select(*cand.columns))
-            aggs = [F.max_by(F.struct(*[F.col(v) for v in values]), F.col("__rank")).alias("__b"),
-                    F.max("__rank").alias("__rank")]
-            if count_col:
-                aggs.append(F.sum(count_col).alias(count_col))
-            cand = merged.groupBy(key).agg(*aggs).select(
-                key, *[F.col(f"__b.{v}").alias(v) for v in values], "__rank",
-                *([count_col] if count_col else []))
-        overwrite_partitions(_tag(cand, batch_id), table, ["batch_id"])
+            rows = rows.withColumn(count_col, F.lit(1).cast("bigint"))
+        overwrite_partitions(_tag(_newest(rows, key, values, count_col), batch_id), f"{folder}/table", ["batch_id"])
+        if changed is not None:
+            keys = spark.read.parquet(f"{folder}/table").where(F.col("batch_id") == batch_id).select(key)
+            changed(_newest(_changes(spark, folder, batch_id).join(keys, key, "left_semi"), key, values, count_col).drop("__rank"))
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merged = _newest(_changes(spark, folder, batch_id), key, values, count_col)
+            overwrite_partitions(_tag(merged, batch_id), f"{folder}/merged", ["batch_id"])
 
     return start(stream.writeStream.foreachBatch(each), f"{folder}/checkpoint", available_now)
 
 
-def read_newest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The latest version of an upserted table."""
-    table = f"{folder}/table"
-    if not has_data(table):
+def read_newest(spark: SparkSession, folder: str, key: str, values: list[str], schema: str,
+                count_col: str | None = None) -> DataFrame:
+    """The newest row of every key of an upserted table."""
+    if not has_data(f"{folder}/table"):
         return spark.createDataFrame([], schema)
-    t = spark.read.parquet(table)
-    last = t.agg(F.max("batch_id")).first()[0]
-    return t.where(F.col("batch_id") == last).drop("batch_id", "__rank")
+    return _newest(_changes(spark, folder), key, values, count_col).drop("__rank")
 
 
 def drain_all(*queries) -> None:
