@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tidemark.functions.parse import int_text_as
-from tidemark.jobs import click_windows, feeds, lateness, marks_logins, running, security, sensors, streams, transforms, words
+from tables import clicks
+from tidemark.jobs import (click_windows, feeds, lateness, marks_logins, running, security, sensors, streams, transforms,
+                           udfs, window_process, window_streams, words)
 from tidemark.sources.tables import read_clicks, read_word_lines
 from tidemark.streaming.groups import newest_groups
 
@@ -267,6 +269,29 @@ def test_files_in_any_order_give_the_same_result(spark, data_root, tmp_path, tab
     assert_same_rows(got, source, sql)
 
 
+@pytest.mark.parametrize("name, module", [
+    ("tumbling_user_count", click_windows), ("window_uv", click_windows), ("sliding_url_count", click_windows),
+    ("window_early_fire", window_process), ("count_window", running), ("count_window_sliding", running),
+    ("expiring_last_url", running), ("udaf_reduce", udfs)])
+def test_window_streams_equal_the_batch_jobs_over_late_files_and_a_restart(spark, data_root, tmp_path, name, module):
+    source = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(source, "click_events.parquet")).withColumn("__t", F.unix_micros("ingest_ts"))
+    folder = tmp_path / "data" / "click_events.parquet"
+    folder.mkdir(parents=True)
+    files = [(src, str(folder / os.path.basename(dst))) for src, dst in _split(rows, "__t", 3, str(tmp_path), "stage")]
+    for some in (files[1:], files[:1]):
+        _publish(some)
+        got = getattr(window_streams, f"{name}_stream")(spark, str(tmp_path / "data"), state_dir=str(tmp_path / "state"),
+                                                        files_per_trigger=1)
+    assert_same_rows(got, source, getattr(module, f"{name.upper()}_SQL"))
+
+
+def test_counts_appear_before_the_window_ends(spark, tmp_path):
+    clicks(spark, tmp_path, [("u", "/a", 1500), ("u", "/a", 3200)])
+    got = window_streams.window_early_fire_stream(spark, str(tmp_path), input_complete=False)
+    assert sorted((r.tick, r.views) for r in got.collect()) == [(2000, 1), (3000, 1)]
+
+
 def test_alerts_are_raised_and_withdrawn_while_the_stream_goes_on(spark, tmp_path):
     # Made-up attempts: a run over an hour's end, then an earlier attempt that breaks it, and one that makes another.
     hour = 3_600_000

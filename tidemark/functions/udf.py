@@ -131,7 +131,8 @@ def merge_sorted(partials: DataFrame, key: str, acc_cols: list[str], merge: Call
         cur, acc = None, None
         out: list[tuple] = []
         for b in batches:
-            for k, row in zip(b[key].tolist(), b[acc_cols].itertuples(index=False, name=None)):
+            accs = b[acc_cols].astype(object).where(b[acc_cols].notna(), None)
+            for k, row in zip(b[key].tolist(), accs.itertuples(index=False, name=None)):
                 if cur is not None and k == cur:
                     acc = merge(acc, row)
                 else:

@@ -56,7 +56,11 @@ def window_early_fire(spark: SparkSession, data_dir: str, tick_ms: int = 1_000)
     one row per tick from the first non-zero one.
     """
     c = clicks(spark, data_dir, ["url", "timestamp"], ["url", "timestamp"])
-    w = assign_tumbling(c, "timestamp", SIZE_MS)
+    return early_counts(assign_tumbling(c, "timestamp", SIZE_MS), tick_ms)
+
+
+def early_counts(w: DataFrame, tick_ms: int) -> DataFrame:
+    """The running totals of :func:`window_early_fire` for clicks with their window."""
     ticks = SIZE_MS // tick_ms
     k = F.floor((F.col("timestamp") - F.col("window_start") + F.lit(tick_ms - 1)) / tick_ms).cast("int")
     per_tick = w.groupBy("url", "window_start", "window_end", k.alias("k")).agg(F.count(F.lit(1)).alias("n"))
