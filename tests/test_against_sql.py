@@ -52,7 +52,7 @@ JOBS = [
     (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
     (funnels, "search_to_item_rate"), (funnels, "page_engagement_report"),
     (sensors, "topic_delivery_audit"), (streams, "live_traffic_board"), (security, "account_takeover_alerts"),
-    (feeds, "feed_reconciliation"), (feeds, "click_warehouse_load"),
+    (feeds, "feed_reconciliation"), (feeds, "click_warehouse_load"), (feeds, "merged_feed_windows"),
 ] + [
     (sql_jobs, n) for n in ["sql_over_stream", "sensor_sql_insert", "sensor_topic_to_table",
                             "multi_topic_streams"]

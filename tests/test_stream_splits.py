@@ -255,12 +255,14 @@ def test_numbers_with_a_trailing_line_break_are_rejected(spark):
 
 @pytest.mark.parametrize("table, job, sql", [
     ("login_events", security.account_takeover_alerts, security.ACCOUNT_TAKEOVER_ALERTS_SQL),
-    ("keyed_marks", feeds.feed_reconciliation, feeds.FEED_RECONCILIATION_SQL)])
+    ("keyed_marks", feeds.feed_reconciliation, feeds.FEED_RECONCILIATION_SQL),
+    ("click_events", feeds.merged_feed_windows, feeds.MERGED_FEED_WINDOWS_SQL)])
 def test_files_in_any_order_give_the_same_result(spark, data_root, tmp_path, table, job, sql):
     source = os.path.join(data_root, "odd")
     rows = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
     folder = tmp_path / "data" / f"{table}.parquet"
     folder.mkdir(parents=True)
+    os.symlink(os.path.join(source, "click_lines.parquet"), tmp_path / "data" / "click_lines.parquet")
     # By a hash, so that each file has rows of all hours and users.
     files = _split(rows.withColumn("__t", F.pmod(F.hash("seq"), F.lit(1000)).cast("double")), "__t", 4, str(tmp_path), "stage")
     for some in (files[2:], files[:2]):

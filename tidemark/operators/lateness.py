@@ -62,9 +62,12 @@ def lateness_status(wm_before: Column, window_end: Column, allowed_ms: int) -> C
 
 
 def first_watermark_reaching(ends: DataFrame, end_col: str, marks: DataFrame, wm_col: str,
-                             size_ms: int) -> DataFrame:
+                             size_ms: int, value: Column | None = None, name: str = "close_watermark") -> DataFrame:
     """For each window end ``e`` in ``ends``, the smallest watermark ``>= e - 1``.
 
+    With ``value``, the smallest of these among the rows that have such a watermark, such as
+    their place in arrival order.
+
     Watermarks only grow in arrival order, so the first watermark to reach
     ``e - 1`` is the smallest one at or above it.  Watermarks are reduced to
     one minimum per window-sized bucket (``floor((wm + 1) / size)``); the
@@ -73,18 +76,18 @@ def first_watermark_reaching(ends: DataFrame, end_col: str, marks: DataFrame, wm
     ordered by bucket.  That table has at most one row per bucket of the time
     span plus one per distinct end; adaptive execution broadcasts it into
     the join that follows when it is small at run time.
-    Returns ``end_col, close_watermark``.
+    Returns ``end_col`` and ``name``.
     """
     buckets = (marks.where(F.col(wm_col).isNotNull())
                .groupBy(F.floor((F.col(wm_col) + 1) / size_ms).cast("bigint").alias("__k"))
-               .agg(F.min(wm_col).alias("__m")))
+               .agg(F.min(F.col(wm_col) if value is None else value).alias("__m")))
     wanted = ends.select(F.col(end_col)).distinct() \
         .select(F.col(end_col), F.floor(F.col(end_col) / size_ms).cast("bigint").alias("__k"),
-                F.lit(None).cast("bigint").alias("__m"))
+                F.lit(None).cast(buckets.schema["__m"].dataType).alias("__m"))
     both = wanted.unionByName(buckets.select(F.lit(None).cast("bigint").alias(end_col), "__k", "__m"))
     w = Window.orderBy(F.col("__k").desc(), F.col(end_col).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    closes = both.select(end_col, F.min("__m").over(w).alias("close_watermark")) \
+    closes = both.select(end_col, F.min("__m").over(w).alias(name)) \
         .where(F.col(end_col).isNotNull())
     return closes
 

@@ -69,7 +69,7 @@ def keep_groups(stream: DataFrame, groups: list[str], span: Column, derive: Call
     one at a time, each need their own name as ``load``.
     """
     spark = stream.sparkSession
-    rows = stream.withColumns({"span": span, "group_id": F.xxhash64(*groups)})
+    rows = stream.withColumns({"span": span, "group_id": F.xxhash64(*groups) if groups else F.lit(0).cast("bigint")})
     kept = StructType([*rows.schema, StructField("batch_id", LongType())])
 
     def each(batch: DataFrame, batch_id: int) -> None:
