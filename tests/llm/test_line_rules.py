@@ -47,7 +47,8 @@ def test_clean_texts_stay():
 
 def test_odd_rows(spark, tmp_path):
     long = " ".join(f"word{i}" for i in range(200_000)) + "."
-    rows = [(1, None, "x"), (1, "", "x"), (None, PROSE, None), (2, long, "x"), (3, PROSE, "x"), (3, PROSE, "x")]
+    rows = [(1, None, "x"), (1, "", "x"), (None, PROSE + " So it goes.", None), (2, long, "x"), (3, PROSE + " Yes.", "x"),
+            (3, PROSE + " Yes.", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     found = with_line_rules(docs).collect()
     assert [(r.doc_id, r.text, r.kept) for r in found] == rows
