@@ -50,7 +50,7 @@ JOBS = [
 ] + [
     (funnels, "session_checkout_funnel"), (funnels, "click_late_rate_by_hour"),
     (funnels, "user_path_transitions"), (funnels, "basket_abandonment"),
-    (funnels, "search_to_item_rate"), (funnels, "page_engagement_report"),
+    (funnels, "search_to_item_rate"), (funnels, "page_engagement_report"), (funnels, "visitor_retention"),
     (sensors, "topic_delivery_audit"), (streams, "live_traffic_board"), (security, "account_takeover_alerts"),
     (feeds, "feed_reconciliation"), (feeds, "click_warehouse_load"), (feeds, "merged_feed_windows"),
 ] + [

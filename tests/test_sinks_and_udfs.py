@@ -9,9 +9,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.functions import udf as runner
-from tidemark.jobs import lateness, running, sinks, streams
+from tidemark.jobs import click_windows, lateness, running, sinks, streams, udfs
 from tidemark.jobs.sql_jobs import job_config
+from tidemark.sinks.console import show
 from tidemark.sinks.stores import StoreClient, append_absent, write_partitions
+from tidemark.sources.text import from_values
 from tidemark.sources.topics import kafka_options
 from tidemark.streaming import incremental
 
@@ -153,3 +155,36 @@ def test_topic_readers_take_brokers_group_and_offset_from_the_configuration():
         {"kafka.bootstrap.servers": "secondary-broker:9092", "subscribe": "sensor.readings.b", "kafka.group.id": "multi-topic",
          "startingOffsets": "latest"}]
     assert kafka_options({"alias": "a", "topic": "t", "group": "g"}, {"a": {"bootstrap": "b:1"}})["startingOffsets"] == "latest"
+
+
+def test_top_urls_as_one_row_per_window(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    expected = {}
+    for r in click_windows.window_top_urls(spark, odd).orderBy("window_start", "rnk").collect():
+        expected.setdefault((r.window_start, r.window_end), []).append((r.url, r.views))
+    got = click_windows.window_top_urls_all(spark, odd).collect()
+    assert {(r.window_start, r.window_end): [(x.url, x.views) for x in r.top_urls] for r in got} == expected
+    assert len(got) == len(expected)
+
+
+def test_every_click_is_mapped_with_its_partition(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    got = udfs.udf_partition(spark, odd)
+    assert got.where(F.col("partition_index") != F.spark_partition_id()).count() == 0
+    clicks = spark.read.parquet(os.path.join(odd, "click_events.parquet")).select("seq", "timestamp").distinct()
+    assert got.select("seq", "timestamp").exceptAll(clicks).isEmpty() and got.count() == clicks.count()
+
+
+def test_approximate_visitors_are_near_the_exact_ones(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    exact, about = click_windows.window_uv(spark, odd), click_windows.window_uv_approx(spark, odd)
+    both = exact.join(about, ["window_start", "window_end"], "full").collect()
+    assert len(both) == exact.count() and all(abs(r.uv_estimate - r.uv) <= max(1, 0.1 * r.uv) for r in both)
+
+
+def test_given_records_and_printing(spark, capsys):
+    table = from_values(spark, [(1, None), (2, "two")], "id long, name string")
+    assert [tuple(r) for r in table.collect()] == [(1, None), (2, "two")] and table.dtypes == [("id", "bigint"), ("name", "string")]
+    show(table.where("id = 2"), label="second")
+    printed = capsys.readouterr().out
+    assert "-- second" in printed and "two" in printed and "NULL" not in printed

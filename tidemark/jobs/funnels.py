@@ -11,6 +11,8 @@
   within a session, which maps how the shop is navigated.
 * ``page_engagement_report``: per page, how often visits begin, end or consist
   of it alone, and how long visitors stay before their next click.
+* ``visitor_retention``: of the visitors who first came in an hour, how many
+  click in each later hour, which shows whether the site keeps them.
 * ``click_late_rate_by_hour``: per arrival hour, how many clicks a
   2-second-delay event-time pipeline with 60 seconds of allowed lateness
   would have counted on time, as late refinements, or not at all, which
@@ -19,10 +21,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.jobs.click_windows import _SESSIONS_SQL
+from tidemark.functions.time import window_start
 from tidemark.jobs.common import click_rows
 from tidemark.jobs.lateness import _STATUS_CTE, _late_rows
 from tidemark.operators.lateness import lateness_status
@@ -219,3 +222,32 @@ SELECT url, count(*)::BIGINT AS views, count(DISTINCT "user")::BIGINT AS visitor
        count(*) FILTER (nth = 1 AND next_ts IS NULL)::BIGINT AS bounces, avg(next_ts - ts) AS avg_dwell_ms
 FROM n GROUP BY url
 """
+
+
+def visitor_retention(spark: SparkSession, data_dir: str, hour_ms: int = 3_600_000) -> DataFrame:
+    """Per hour of a user's first click and later hour, how many of those users click in it.
+
+    Clicks are reduced to the hours of each user first, so neither copies nor a user with many
+    clicks matter after that.
+    """
+    clicks = click_rows(spark, data_dir, ["user", "timestamp"], ["user", "timestamp"])
+    hours = clicks.select("user", window_start("timestamp", hour_ms).alias("hour")).distinct()
+    first = F.min("hour").over(Window.partitionBy("user"))
+    active = (hours.withColumn("cohort_start", first)
+              .groupBy("cohort_start", ((F.col("hour") - F.col("cohort_start")) / hour_ms).cast("bigint").alias("hours_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # All users of a cohort click in its first hour.
+    users = F.max(F.when(F.col("hours_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_start"))
+    return active.select("cohort_start", "hours_later", users.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / users).alias("retention"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH c AS (SELECT DISTINCT "user", "timestamp" - (("timestamp" % 3600000) + 3600000) % 3600000 AS h FROM click_events
+           WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL),
+f AS (SELECT "user", min(h) AS cohort_start FROM c GROUP BY "user"),
+n AS (SELECT cohort_start, count(*)::BIGINT AS cohort_users FROM f GROUP BY cohort_start)
+SELECT cohort_start, (h - cohort_start) // 3600000 AS hours_later, cohort_users, count(*)::BIGINT AS active_users,
+       count(*) / cohort_users AS retention
+FROM c JOIN f USING ("user") JOIN n USING (cohort_start) GROUP BY cohort_start, h, cohort_users
+"""
