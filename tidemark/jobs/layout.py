@@ -6,6 +6,8 @@ partition it was placed in.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ def partition_balanced(spark: SparkSession, data_dir: str, n: int = 16) -> DataF
 
 
 def partition_custom(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Clicks placed by a caller's expression: the parity of seq."""
+    """Clicks placed by a caller's expression: the parity of seq.
+
+    A table read by more than n tasks is placed by as many, several for each partition.
+    """
     df = tables.read_clicks(configure(spark), data_dir)
-    return layout.by_expression(df, n, F.pmod(F.col("seq"), F.lit(n)).cast("int"))
+    pieces = math.ceil(df.rdd.getNumPartitions() / n)
+    return layout.by_expression(df, n, F.pmod(F.col("seq"), F.lit(n)).cast("int"), pieces=max(pieces, 1))
 
 
 def replicate_rows(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
