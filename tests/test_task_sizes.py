@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import tables
-from tidemark.jobs import layout
+from tidemark.jobs import feeds, layout
+from tidemark.streaming import incremental
 
 
 def test_large_partitions_lie_in_several_pieces(spark, tmp_path):
@@ -15,3 +17,29 @@ def test_large_partitions_lie_in_several_pieces(spark, tmp_path):
     assert placed.where(F.col("partition_id") != F.col("seq") % 2).count() == 0
     tasks = placed.groupBy("task").agg(F.countDistinct("partition_id").alias("n")).collect()
     assert len(tasks) > 2 and all(t["n"] == 1 for t in tasks)
+
+
+@pytest.fixture(scope="module")
+def busy_day(spark, tmp_path_factory):
+    """4,000 clicks within two hours, each with a user, URL and time of its own, and as many lines."""
+    folder = tmp_path_factory.mktemp("busy")
+    rows = [(i, tables.arrival(2 * i), f"u{i * 7919 % 4001}", f"/p{i * 104729 % 4001}", 1_772_409_600_000 + 2_000 * i) for i in range(4000)]
+    tables.write(spark, folder, "click_events", rows)
+    tables.write(spark, folder, "click_lines", [(i, at, f"{user},{url},{ts}") for i, at, user, url, ts in rows])
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [feeds.merged_feed_windows], ids=lambda job: job.__name__)
+def test_running_values_of_an_hour_are_spread(spark, busy_day, monkeypatch, job):
+    tasks, within_chunks = [], incremental.within_chunks
+
+    def watched(rows, *rest):
+        tasks.append(rows.select(F.spark_partition_id().alias("task")).distinct().count())
+        return within_chunks(rows, *rest)
+
+    monkeypatch.setattr(incremental, "within_chunks", watched)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    assert job(session, busy_day).count() > 0
+    assert min(tasks) > int(session.conf.get("spark.sql.shuffle.partitions"))

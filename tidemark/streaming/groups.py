@@ -12,7 +12,7 @@ A group's newest results are those of the last batch that touched it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     overwrite_partitions(tagged.hint("rebalance", "span"), path, ["span", "batch_id"])
 
 
+def _add_rows(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows as its tasks read them, each task a file for each of its spans."""
+    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["span", "batch_id"])
+
+
 def save_groups(results: DataFrame, touched: DataFrame, path: str, batch_id: int) -> None:
     """Store new results (with columns ``span`` and ``group_id``) of the groups in ``touched``, empty ones included."""
     _write(results, f"{path}/results", batch_id)
@@ -40,9 +45,17 @@ def newest_groups(spark: SparkSession, path: str, schema: str) -> DataFrame:
     columns = f"{schema}, group_id bigint, span bigint, batch_id bigint"
     if not has_data(f"{path}/results"):
         return spark.createDataFrame([], columns).drop("batch_id")
-    newest = (spark.read.schema("group_id bigint, span bigint, batch_id bigint").parquet(f"{path}/touched")
-              .groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id")))
-    return spark.read.schema(columns).parquet(f"{path}/results").join(newest, [*GROUP, "batch_id"], "left_semi").drop("batch_id")
+    results = spark.read.schema(columns).parquet(f"{path}/results")
+    touched = spark.read.schema("group_id bigint, span bigint, batch_id bigint").parquet(f"{path}/touched")
+    # In a span of one batch, no results are out of date.
+    changed = [r["span"] for r in touched.groupBy("span").agg(F.min("batch_id").alias("a"), F.max("batch_id").alias("b"))
+               .where("a < b").collect()]
+    if not changed:
+        return results.drop("batch_id")
+    again = F.col("span").isin(changed)
+    newest = touched.where(again).groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
+    return results.where(~again).unionByName(
+        results.where(again).join(newest, [*GROUP, "batch_id"], "left_semi").select(*results.columns)).drop("batch_id")
 
 
 def _number(spark: SparkSession, path: str, load: str, batch_id: int) -> int:
@@ -59,14 +72,16 @@ def _number(spark: SparkSession, path: str, load: str, batch_id: int) -> int:
 
 
 def keep_groups(stream: DataFrame, groups: list[str], span: Column, derive: Callable[[DataFrame], DataFrame], folder: str,
-                after: Callable[[DataFrame, int], None] | None = None, load: str | None = None, available_now: bool = True):
+                after: Callable[[DataFrame, int], None] | None = None, load: str | None = None, available_now: bool = True,
+                parts: Sequence[str] = ()):
     """Start a stream that keeps ``derive(rows)`` of every group up to date under ``folder/groups``.
 
     Rows equal in ``groups`` (null counts as a value) and in ``span``, a bigint, are a group.
     ``derive`` gets all distinct rows of some groups and computes each group on its own; it
     keeps the columns ``span`` and ``group_id``.  ``after(touched, batch_id)`` can then follow
     up on the groups with new rows.  Streams that read different inputs into the same ``folder``,
-    one at a time, each need their own name as ``load``.
+    one at a time, each need their own name as ``load``.  If ``derive`` treats the rows of a group
+    apart by the columns ``parts``, a large group is spread over many tasks by these.
     """
     spark = stream.sparkSession
     rows = stream.withColumns({"span": span, "group_id": F.xxhash64(*groups) if groups else F.lit(0).cast("bigint")})
@@ -77,12 +92,17 @@ def keep_groups(stream: DataFrame, groups: list[str], span: Column, derive: Call
             return
         if load is not None:
             batch_id = _number(spark, f"{folder}/loads", load, batch_id)
-        _write(batch, f"{folder}/rows", batch_id)
+        _add_rows(batch, f"{folder}/rows", batch_id)
         stored = spark.read.schema(kept).parquet(f"{folder}/rows")
         new = stored.where(F.col("batch_id") == batch_id)
         spans = [r["span"] for r in new.select("span").distinct().collect()]
         touched = new.select(*GROUP).distinct()
-        some = stored.where(F.col("span").isin(spans)).drop("batch_id").join(touched, GROUP, "left_semi").distinct()
+        some = stored.where(F.col("span").isin(spans))
+        # Without groups, or earlier rows in these spans, all their rows are of touched groups.
+        if groups and not some.where(F.col("batch_id") != batch_id).isEmpty():
+            some = some.join(touched, GROUP, "left_semi")
+        # One shuffle serves for dropping copies and for what follows.
+        some = some.drop("batch_id").repartition(*GROUP, *parts).distinct()
         save_groups(derive(some), touched, f"{folder}/groups", batch_id)
         if after is not None:
             after(touched, batch_id)
@@ -90,7 +110,13 @@ def keep_groups(stream: DataFrame, groups: list[str], span: Column, derive: Call
     return start(rows.writeStream.foreachBatch(each), f"{folder}/checkpoint" + (f"-{load}" if load else ""), available_now)
 
 
-def copy_aside(spark: SparkSession, folder: str, name: str, schema: str, condition: str, touched: DataFrame, batch_id: int) -> None:
-    """Copy a batch's results that meet ``condition`` to a table of their own, ``folder/name``."""
+def copy_aside(spark: SparkSession, folder: str, name: str, schema: str, condition: str, touched: DataFrame | None,
+               batch_id: int) -> None:
+    """Copy a batch's results that meet ``condition`` to a table of their own, ``folder/name``.
+
+    ``touched`` takes groups out again that no longer meet it.  It can be None where a group that
+    met the condition always will.
+    """
     results = spark.read.schema(f"{schema}, group_id bigint, span bigint, batch_id bigint").parquet(f"{folder}/groups/results")
-    save_groups(results.where(F.col("batch_id") == batch_id).where(condition), touched, f"{folder}/{name}", batch_id)
+    found = results.where(F.col("batch_id") == batch_id).where(condition)
+    save_groups(found, found.select(*GROUP).distinct() if touched is None else touched, f"{folder}/{name}", batch_id)

@@ -51,7 +51,7 @@ def running_stream(stream: DataFrame, keys: list[str], order: list[str], chunk:
         return within_chunks(some, [*keys, *GROUP], order, "__chunk", accs)
 
     return keep_groups(rows, keys, F.floor(F.col("__chunk") / chunks_per_span).cast("bigint"), values, folder,
-                       available_now=available_now)
+                       available_now=available_now, parts=["__chunk"])
 
 
 def read_running(spark: SparkSession, folder: str, keys: list[str], accs: list[Acc], schema: str) -> DataFrame:
