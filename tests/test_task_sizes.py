@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
-from tidemark.jobs import feeds, layout
+from tidemark.jobs import feeds, lateness, layout
 from tidemark.streaming import incremental
 
 
@@ -29,6 +29,15 @@ def busy_day(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.mark.parametrize("job", [lateness.watermark_bounded], ids=lambda job: job.__name__)
+def test_tasks_stay_small(spark, busy_day, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    tasks = job(session, busy_day).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("job", [feeds.merged_feed_windows], ids=lambda job: job.__name__)
 def test_running_values_of_an_hour_are_spread(spark, busy_day, monkeypatch, job):
     tasks, within_chunks = [], incremental.within_chunks

@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Shuffles are cut finely and joined to parts of at most this size when they run, so a task's
+#: memory stays the same as tables grow.  Values that the session already has are kept.
+TASK_SIZES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job assumes to an existing session."""
@@ -25,6 +30,9 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    for key, value in TASK_SIZES.items():
+        if conf.get(key, None) is None:
+            conf.set(key, value)
     conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     # Stream state (deduplication, joins, per-key processors) lives in RocksDB,
     # off the JVM heap, so large state does not pressure executor memory.
