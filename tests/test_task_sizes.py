@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
-from tidemark.jobs import feeds, lateness, layout
+from tidemark.jobs import feeds, lateness, layout, streams
 from tidemark.streaming import incremental
 
 
@@ -38,7 +38,7 @@ def test_tasks_stay_small(spark, busy_day, job):
     assert tasks > int(session.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [feeds.merged_feed_windows], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [feeds.merged_feed_windows, streams.running_count_stream], ids=lambda job: job.__name__)
 def test_running_values_of_an_hour_are_spread(spark, busy_day, monkeypatch, job):
     tasks, within_chunks = [], incremental.within_chunks
 
