@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
-from tidemark.jobs import feeds, lateness, layout, streams
+from tidemark.jobs import click_windows, feeds, lateness, layout, streams
 from tidemark.streaming import incremental
 
 
@@ -29,7 +29,8 @@ def busy_day(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [lateness.watermark_bounded], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [lateness.watermark_bounded,
+                                 click_windows.sliding_pv_per_uv], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
