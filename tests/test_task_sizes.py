@@ -32,7 +32,8 @@ def busy_day(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [lateness.watermark_bounded,
                                  click_windows.sliding_pv_per_uv,
                                  lateness.watermark_union,
-                                 lateness.late_row_audit], ids=lambda job: job.__name__)
+                                 lateness.late_row_audit,
+                                 click_windows.sliding_url_count], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
