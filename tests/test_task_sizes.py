@@ -33,7 +33,8 @@ def busy_day(spark, tmp_path_factory):
                                  click_windows.sliding_pv_per_uv,
                                  lateness.watermark_union,
                                  lateness.late_row_audit,
-                                 click_windows.sliding_url_count], ids=lambda job: job.__name__)
+                                 click_windows.sliding_url_count,
+                                 click_windows.window_top_urls_all], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
