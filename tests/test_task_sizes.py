@@ -37,7 +37,8 @@ def busy_day(spark, tmp_path_factory):
                                  click_windows.window_top_urls_all,
                                  lateness.watermark_monotonic,
                                  lateness.late_allowed,
-                                 lateness.late_drop], ids=lambda job: job.__name__)
+                                 lateness.late_drop,
+                                 lateness.window_close_report], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
