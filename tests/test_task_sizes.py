@@ -38,7 +38,8 @@ def busy_day(spark, tmp_path_factory):
                                  lateness.watermark_monotonic,
                                  lateness.late_allowed,
                                  lateness.late_drop,
-                                 lateness.window_close_report], ids=lambda job: job.__name__)
+                                 lateness.window_close_report,
+                                 click_windows.top_users_per_window], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
