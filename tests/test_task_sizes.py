@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
-from tidemark.jobs import click_windows, feeds, lateness, layout, streams
+from tidemark.jobs import click_windows, feeds, lateness, layout, sinks, streams
 from tidemark.streaming import incremental
+from tidemark.streaming.runner import has_data
 
 
 def test_large_partitions_lie_in_several_pieces(spark, tmp_path):
@@ -29,17 +30,10 @@ def busy_day(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [lateness.watermark_bounded,
-                                 click_windows.sliding_pv_per_uv,
-                                 lateness.watermark_union,
-                                 lateness.late_row_audit,
-                                 click_windows.sliding_url_count,
-                                 click_windows.window_top_urls_all,
-                                 lateness.watermark_monotonic,
-                                 lateness.late_allowed,
-                                 lateness.late_drop,
-                                 lateness.window_close_report,
-                                 click_windows.top_users_per_window], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [lateness.watermark_bounded, lateness.watermark_monotonic, lateness.watermark_union, lateness.late_allowed,
+                                 lateness.late_drop, lateness.late_row_audit, lateness.window_close_report,
+                                 click_windows.sliding_url_count, click_windows.sliding_pv_per_uv, click_windows.top_users_per_window,
+                                 click_windows.window_top_urls_all], ids=lambda job: job.__name__)
 def test_tasks_stay_small(spark, busy_day, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
@@ -62,3 +56,17 @@ def test_running_values_of_an_hour_are_spread(spark, busy_day, monkeypatch, job)
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     assert job(session, busy_day).count() > 0
     assert min(tasks) > int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_load_without_rejects_keeps_no_list_of_its_clicks_with_them(spark, busy_day, tmp_path):
+    assert feeds.click_warehouse_load(spark, busy_day, str(tmp_path)).count() == 4000
+    assert not has_data(f"{tmp_path}/rejects/touched") or spark.read.parquet(f"{tmp_path}/rejects/touched").isEmpty()
+
+
+def test_lines_are_shuffled_once_to_find_their_ids(spark):
+    written = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "seq bigint, line string")
+    lines = spark.createDataFrame([("a",), ("a",), ("c",)], "line string")
+    found = sinks.attach_ids(lines, written, "line", "seq")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a"), (2, "a"), (None, "c")]
+    plan = sinks.attach_ids(lines, written, "line", "seq")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
