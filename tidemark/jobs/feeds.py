@@ -144,7 +144,7 @@ def click_warehouse_load(spark: SparkSession, data_dir: str, state_dir: str | No
                                                 F.min("ingest_ts").alias("first_ingest_ts"))
 
     def set_aside(touched: DataFrame, batch_id: int) -> None:
-        copy_aside(spark, folder, "rejects", _DELIVERIES, "rejected IS NOT NULL", touched, batch_id)
+        copy_aside(spark, folder, "rejects", _DELIVERIES, "rejected IS NOT NULL", None, batch_id)
 
     load = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
     drain(keep_groups(rows, click, span, merge, folder, set_aside, load))
