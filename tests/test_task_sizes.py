@@ -70,3 +70,10 @@ def test_lines_are_shuffled_once_to_find_their_ids(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, "a"), (2, "a"), (None, "c")]
     plan = sinks.attach_ids(lines, written, "line", "seq")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_copies_of_written_rows_need_no_shuffle_of_their_own(spark):
+    written = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "b")], "seq bigint, line string")
+    lines = spark.createDataFrame([("a",), ("a",), ("b",)], "line string")
+    found = sinks.attach_ids(lines, written, "line", "seq")
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "a"), (3, "b")]
