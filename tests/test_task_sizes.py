@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import tables
 from tidemark.jobs import click_windows, feeds, lateness, layout, sinks, streams
+from tidemark.session import configure
 from tidemark.streaming import incremental
 from tidemark.streaming.runner import has_data
 
@@ -77,3 +78,11 @@ def test_copies_of_written_rows_need_no_shuffle_of_their_own(spark):
     lines = spark.createDataFrame([("a",), ("a",), ("b",)], "line string")
     found = sinks.attach_ids(lines, written, "line", "seq")
     assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_files_are_read_in_small_parts_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    session = spark.newSession()
+    assert configure(session).conf.get(key) == "32m"
+    session.conf.set(key, "64m")
+    assert configure(session).conf.get(key) == "64m"

@@ -17,9 +17,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-#: Shuffles are cut finely and joined to parts of at most this size when they run, so a task's
-#: memory stays the same as tables grow.  Values that the session already has are kept.
-TASK_SIZES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+#: Files are read in parts of at most the first size. Shuffles are cut finely and joined to parts of
+#: at most the last size when they run.  So a task's memory stays the same as tables grow.  Values
+#: that the session already has are kept.
+TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "32m",
+              "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
