@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import tables
 from tidemark.jobs import click_windows, feeds, lateness, layout, sinks, streams
+from tidemark.plans.dedupe import distinct_records
 from tidemark.session import configure
 from tidemark.streaming import incremental
 from tidemark.streaming.runner import has_data
@@ -80,6 +81,14 @@ def test_copies_of_written_rows_need_no_shuffle_of_their_own(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "a"), (3, "b")]
 
 
+def test_copies_are_looked_for_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a")], "seq bigint, url string")
+    assert sorted(map(tuple, distinct_records(rows, ["seq"]).collect())) == [(1, "a"), (2, "a")]
+    plan = distinct_records(rows, ["seq"])._jdf.queryExecution().executedPlan().toString()
+    later, earlier = plan.split("Exchange")
+    assert "HashAggregate" in later and "HashAggregate" not in earlier
+
+
 def test_files_are_read_in_small_parts_unless_the_session_says_otherwise(spark):
     key = "spark.sql.files.maxPartitionBytes"
     session = spark.newSession()
