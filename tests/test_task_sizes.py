@@ -89,6 +89,12 @@ def test_copies_are_looked_for_only_after_the_shuffle(spark):
     assert "HashAggregate" in later and "HashAggregate" not in earlier
 
 
+def test_top_urls_hold_no_clicks_while_reading_files(spark, busy_day):
+    plan = click_windows.window_top_urls_all(spark, busy_day)._jdf.queryExecution().executedPlan().toString()
+    reading = plan.split("Exchange")[-1]
+    assert "FileScan" in reading and "HashAggregate" not in reading
+
+
 def test_files_are_read_in_small_parts_unless_the_session_says_otherwise(spark):
     key = "spark.sql.files.maxPartitionBytes"
     session = spark.newSession()
