@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tidemark.functions.parse import int_text_as
-from tables import clicks
+from tables import SCHEMAS, arrival, clicks
 from tidemark.jobs import (click_windows, feeds, lateness, marks_logins, running, security, sensors, streams, transforms,
                            udfs, window_process, window_streams, words)
 from tidemark.sources.tables import read_clicks, read_word_lines
@@ -144,6 +144,16 @@ def test_lateness_classifier_over_many_batches(spark, data_root, tmp_path):
     assert _rows(late) == _rows(expected)
 
 
+def test_lateness_knows_copies_from_earlier_batches_without_stream_state(spark, tmp_path):
+    rows = {i: (i, arrival(i), "u", "/a", ts) for i, ts in ((1, 1_000), (2, 2_000), (3, 30_000))}
+    for batch in ([1, 1, 2], [2, 3], [1, 3]):
+        spark.createDataFrame([rows[i] for i in batch], SCHEMAS["click_events"]).coalesce(1).write.mode("append") \
+            .parquet(f"{tmp_path}/click_events.parquet")
+        got = streams.url_window_lateness_stream(spark, str(tmp_path), state_dir=f"{tmp_path}/kept")
+    assert sorted(map(tuple, got.collect())) == [("/a", 0, 10_000, None, 2), ("/a", 30_000, 40_000, None, 1)]
+    assert not os.path.exists(f"{tmp_path}/kept/checkpoint/state")
+
+
 @pytest.mark.parametrize("table, order, stream, batch", [
     ("login_events", "seq", streams.login_fail_triples_stream, marks_logins.login_fail_triples),
     ("click_events", "ingest_ts", streams.url_window_lateness_stream, lateness.url_window_lateness)])
